@@ -12,26 +12,24 @@ from settlekit.functions.text import strip
 from settlekit.session import cut_lineage
 
 
-def alias_edges(sku_map: DataFrame) -> DataFrame:
-    """Undirected links channel SKU ↔ master SKU of every mapping row whose
-    stripped sides are both non-empty, winning or not."""
-    pairs = (sku_map.select(strip("channel_sku").alias("a"), strip("sku_backup").alias("b"))
-             .filter((F.col("a") != "") & (F.col("b") != "")))
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return both.filter(F.col("a") != F.col("b")).distinct()
+def alias_pairs(sku_map: DataFrame) -> DataFrame:
+    """Links channel SKU → master SKU of every mapping row whose stripped
+    sides are both non-empty, winning or not."""
+    return (sku_map.select(strip("channel_sku").alias("a"), strip("sku_backup").alias("b"))
+            .filter((F.col("a") != "") & (F.col("b") != "")))
 
 
 def sku_alias_groups(sku_map: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Connected components of the alias graph by min-label propagation.
 
-    Every node starts labelled with itself; each round a node takes the
-    least label among itself and its neighbours, until no label changes.
-    Labels are checkpointed each round so the plan does not grow."""
-    edges = alias_edges(sku_map)
-    nodes = (edges.select(F.col("a").alias("node"))
-             .unionByName(sku_map.select(strip("channel_sku").alias("node"))
-                          .filter(F.col("node") != ""))
-             .distinct())
+    Nodes are the SKUs on either side of a link. Every node starts labelled
+    with itself; each round a node takes the least label among itself and
+    its neighbours, until no label changes. Labels are checkpointed each
+    round so the plan does not grow with the graph's diameter."""
+    pairs = alias_pairs(sku_map)
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    edges = both.filter(F.col("a") != F.col("b")).distinct()
+    nodes = both.select(F.col("a").alias("node")).distinct()
     labels = cut_lineage(nodes.withColumn("family", F.col("node")))
     for _ in range(max_rounds):
         lab = broadcast_if_small(labels.select(F.col("node").alias("b"), F.col("family").alias("nf")))
@@ -66,7 +64,7 @@ def master_sku_suggestion(order_details: DataFrame, mapping: DataFrame, min_supp
     # Rules learned from the mapping itself.
     m = mapping.filter(F.col("master_sku") != "").select(
         F.upper("channel_sku").alias("u"), F.upper("master_sku").alias("mu"))
-    pos = F.locate(F.concat(F.lit("-"), F.col("mu"), F.lit("-")), F.concat(F.lit("-"), F.col("u"), F.lit("-")))
+    pos = F.instr(F.concat(F.lit("-"), F.col("u"), F.lit("-")), F.concat(F.lit("-"), F.col("mu"), F.lit("-")))
     rules = (m.withColumn("p", pos).filter(F.col("p") > 0)
              .select(F.expr("substring(u, 1, p - 1)").alias("prefix"),
                      F.expr("substring(u, p + length(mu))").alias("suffix"))
@@ -75,7 +73,7 @@ def master_sku_suggestion(order_details: DataFrame, mapping: DataFrame, min_supp
 
     unmapped = (order_details.filter(F.col("master_sku").isNull()).groupBy("sku")
                 .agg(F.count(F.lit(1)).alias("lines"), money_sum("total_amount").alias("total_amount")))
-    u = unmapped.withColumn("u", F.upper(strip("sku"))).withColumn("toks", F.split("u", "-"))
+    u = unmapped.withColumn("u", F.upper(strip("sku"))).withColumn("toks", F.split("u", r"[-.]"))
     spans = (u.withColumn("i", F.explode(F.sequence(F.lit(0), F.size("toks") - 1)))
              .withColumn("j", F.explode(F.sequence(F.col("i") + 1, F.size("toks"))))
              .withColumn("cand_u", F.array_join(F.slice("toks", F.col("i") + 1, F.col("j") - F.col("i")), "-"))

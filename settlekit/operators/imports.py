@@ -137,7 +137,12 @@ def refund_rate_by_master_sku(orders: DataFrame, refunds: DataFrame, mapping: Da
          .agg(money_sum("product_amount").alias("ordered")))
     r = (lookup(refunds, dim, "sku").groupBy("month", "master_sku")
          .agg((-money_sum("product_amount")).cast(MONEY).alias("refunded")))
-    j = o.join(r, ["month", "master_sku"], "full")
+    # Null master SKU is a group of its own, so the keys match null-safely.
+    r = r.select(F.col("month").alias("r_month"), F.col("master_sku").alias("r_sku"), "refunded")
+    on = (F.col("month") == F.col("r_month")) & F.col("master_sku").eqNullSafe(F.col("r_sku"))
+    j = o.join(r, on, "full").select(F.coalesce("month", "r_month").alias("month"),
+                                     F.coalesce("master_sku", "r_sku").alias("master_sku"),
+                                     "ordered", "refunded")
     ordered = F.coalesce("ordered", F.lit(0)).cast(MONEY)
     refunded = F.coalesce("refunded", F.lit(0)).cast(MONEY)
     return j.select("month", "master_sku", ordered.alias("ordered"), refunded.alias("refunded"),
