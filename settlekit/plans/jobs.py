@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from settlekit.operators import (
     aliases, analytics, dimensions, imports, ledger, ordering, orders, quality, summaries, tax,
 )
+from settlekit.operators import ingest, redelivery
+from settlekit.plans import reports
 from settlekit.profiles import ALL_DATES, DateRange, profile as as_profile
+from settlekit.session import run_folder
 from settlekit.sources.tables import Tables, open_tables
 
 # ---------------------------------------------------------------- builders
@@ -380,3 +383,53 @@ def approx_unit_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def heavy_hitter_skus(spark: SparkSession, root: str) -> DataFrame:
     return analytics.heavy_hitter_skus(open_tables(spark, root).settlement_lines)
+
+
+# ---------------------------------------------------------------- written tables
+
+
+def ingest_settlement_files(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest every settlement line into a typed ledger (with its control and
+    quarantine tables) in a new run folder and return the ledger."""
+    paths = ingest.ingest(open_tables(spark, root).settlement_lines, run_folder(spark, "ingest"))
+    return ingest.read_ledger(spark, paths["ledger"])
+
+
+def merge_redelivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the file arrivals to a new line-keyed ledger and return it."""
+    t = open_tables(spark, root)
+    paths = redelivery.merge_arrivals(spark, t.settlement_lines, t.file_arrivals,
+                                      run_folder(spark, "merge"))
+    return redelivery.read_merged(spark, paths["ledger"])
+
+
+def default_range(t: Tables, prof) -> DateRange:
+    """The account's earliest to latest valid posted date."""
+    prof = as_profile(prof)
+    bounds = ledger.posted_date_bounds(t.settlement_lines).filter(F.col("account") == prof.name).collect()
+    if not bounds:
+        return ALL_DATES
+    return DateRange(bounds[0]["first_date"], bounds[0]["last_date"])
+
+
+def build_reports_for(spark: SparkSession, root: str, prof, rng: DateRange | None = None) -> DataFrame:
+    """Build and write every report of a profile for a date range (by
+    default the account's posted-date bounds); returns the rows written per
+    report and month."""
+    t = open_tables(spark, root)
+    rng = default_range(t, prof) if rng is None else rng
+    paths = reports.write(reports.build_reports(t, prof, rng), run_folder(spark, f"reports-{as_profile(prof).name}"))
+    return reports.report_index(spark, paths)
+
+
+def build_reports_us(spark: SparkSession, root: str) -> DataFrame:
+    return build_reports_for(spark, root, "US")
+
+
+def build_reports_ca(spark: SparkSession, root: str) -> DataFrame:
+    return build_reports_for(spark, root, "CA")
+
+
+def master_sku_suggestion_us(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return aliases.master_sku_suggestion(details_for(t, "US"), mapping_of(t))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's output tables, under the shared checkpoint
+    folder so that every executor can reach it."""
+    base = ensure_checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/runs/{name}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so an iterative
     job's plan stays short and survives the loss of executors."""
