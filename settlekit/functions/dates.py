@@ -21,8 +21,24 @@ US_DAY = "yyyy-MM-dd"
 CA_DAY = "dd.MM.yyyy"
 
 
+# The two report formats are parsed with one pattern check and Spark's
+# ISO text-to-date cast, which accepts one- or two-digit month and day and
+# yields null for an impossible date such as 2025-02-30. This is several
+# times cheaper per row than a formatter-based parse.
+US_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+CA_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
+
+
 def parse_date(c: str | Column, fmt: str) -> Column:
-    return F.try_to_date(col_of(c), fmt)
+    """Text as a date in ``fmt``; null for free text or an impossible date."""
+    c = col_of(c)
+    if fmt == US_DATE:
+        return F.when(c.rlike(US_PATTERN), c.try_cast("date"))
+    if fmt == CA_DATE:
+        parts = F.split(c, r"\.")
+        iso = F.concat_ws("-", F.get(parts, 2), F.get(parts, 1), F.get(parts, 0))
+        return F.when(c.rlike(CA_PATTERN), iso.try_cast("date"))
+    return F.try_to_date(c, fmt)
 
 
 def date_in_file_format(posted_date: str | Column, source_file: str | Column) -> Column:

@@ -66,9 +66,9 @@ def whole_number(c: str | Column) -> Column:
 
 
 def account_of(source_file: str | Column) -> Column:
-    """Account of a delivered file from its folder: ``US`` for a ``us``
-    folder, ``CA`` for a ``ca`` folder (the nearest such folder wins)."""
-    folder = F.regexp_extract(col_of(source_file), r"^(?:.*/)?(us|ca)/.*$", 1)
+    """Account of a delivered file from the folder holding it: ``US`` for a
+    ``us`` folder, ``CA`` for a ``ca`` folder, else null."""
+    folder = F.substring_index(F.substring_index(col_of(source_file), "/", -2), "/", 1)
     return F.when(folder == "us", F.lit("US")).when(folder == "ca", F.lit("CA"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from settlekit.functions.dates import date_in_file_format, month_of
 from settlekit.functions.text import money, whole_number
-from settlekit.operators.ledger import detail_lines, line_failure, quarantine_bad_lines, settlement_control_rows
+from settlekit.operators.ledger import LINE_COLUMNS, detail_lines, line_failure, quarantine_bad_lines, settlement_control_rows
 from settlekit.sources.tables import LEDGER_COLUMNS, require_columns
 from settlekit.sources.writers import write_table
 
@@ -29,7 +29,7 @@ def typed_ledger(raw: DataFrame) -> DataFrame:
     """Valid detail lines, typed; control rows and invalid lines left out."""
     require_columns(raw, LEDGER_COLUMNS, "settlement lines")
     posted = date_in_file_format("posted_date", "source_file")
-    return (detail_lines(raw, line_failure().isNull())
+    return (detail_lines(raw, line_failure().isNull(), LINE_COLUMNS + ["promotion_id"])
             .withColumn("amount", money("amount"))
             .withColumn("quantity_purchased", whole_number("quantity_purchased"))
             .withColumn("posted_date", posted)

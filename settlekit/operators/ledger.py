@@ -32,17 +32,30 @@ def is_control() -> Column:
     return F.col("transaction_type").isNull() & F.col("total_amount").isNotNull()
 
 
-def distinct_lines(df: DataFrame, *also: str) -> DataFrame:
-    """One row per ``(source_file, line_no)``. ``also`` may add columns that
-    copies share anyway, so that a preceding hash partitioning on them
-    satisfies the de-duplication without another shuffle."""
-    return df.dropDuplicates(LINE_ID + list(also))
+# Columns most ledger jobs read; control-row texts and merchant ids are left
+# out so that de-duplication shuffles only what the jobs use.
+LINE_COLUMNS = ["source_file", "line_no", "settlement_id", "transaction_type", "order_id",
+                "shipment_id", "sku", "marketplace_name", "amount_type", "amount_description",
+                "amount", "posted_date", "quantity_purchased"]
 
 
-def detail_lines(raw: DataFrame, where: Column | None = None) -> DataFrame:
-    """Distinct detail lines (``transaction_type`` set), optionally filtered."""
+def distinct_lines(df: DataFrame) -> DataFrame:
+    """One row per ``(source_file, line_no)``.
+
+    Copies of a line are identical in every column, so a plain ``distinct``
+    over the projected columns is the de-duplication. It plans as a hash
+    aggregate with map-side combining; and since its keys include every
+    column, an earlier hash partitioning on any of them is reused without
+    another shuffle."""
+    return df.distinct()
+
+
+def detail_lines(raw: DataFrame, where: Column | None = None,
+                 cols: list[str] | None = None) -> DataFrame:
+    """Distinct detail lines (``transaction_type`` set), optionally filtered,
+    with ``cols`` (default ``LINE_COLUMNS``; must hold the line id)."""
     cond = is_detail() if where is None else (is_detail() & where)
-    return distinct_lines(raw.filter(cond))
+    return distinct_lines(raw.filter(cond).select(*(cols or LINE_COLUMNS)))
 
 
 def control_lines(raw: DataFrame) -> DataFrame:
@@ -59,7 +72,7 @@ def in_range(date_col: Column, rng: DateRange) -> Column:
 
 
 def profile_lines(raw: DataFrame, prof: Profile | str, rng: DateRange = ALL_DATES,
-                  where: Column | None = None) -> DataFrame:
+                  where: Column | None = None, cols: list[str] | None = None) -> DataFrame:
     """Base lines of a profile report: distinct detail lines with plain money
     and a posted date that parses in the profile's format, inside the range.
     Adds ``value`` (the amount as decimal), ``posted`` (date) and ``month``."""
@@ -68,13 +81,13 @@ def profile_lines(raw: DataFrame, prof: Profile | str, rng: DateRange = ALL_DATE
     cond = is_plain_money("amount") & in_range(posted, rng)
     if where is not None:
         cond = cond & where
-    return (detail_lines(raw, cond)
+    return (detail_lines(raw, cond, cols)
             .withColumn("value", money("amount"))
             .withColumn("posted", parse_date("posted_date", prof.date_format))
             .withColumn("month", month_of("posted")))
 
 
-def file_lines(raw: DataFrame, where: Column | None = None) -> DataFrame:
+def file_lines(raw: DataFrame, where: Column | None = None, cols: list[str] | None = None) -> DataFrame:
     """Distinct detail lines with plain money and a posted date valid in
     their own file's format (``us`` folder ``yyyy-M-d``, ``ca`` ``d.M.yyyy``).
     Adds ``value``, ``posted`` and ``month``."""
@@ -82,7 +95,7 @@ def file_lines(raw: DataFrame, where: Column | None = None) -> DataFrame:
     cond = is_plain_money("amount") & posted.isNotNull()
     if where is not None:
         cond = cond & where
-    return (detail_lines(raw, cond)
+    return (detail_lines(raw, cond, cols)
             .withColumn("value", money("amount"))
             .withColumn("posted", date_in_file_format("posted_date", "source_file"))
             .withColumn("month", month_of("posted")))

@@ -45,7 +45,7 @@ def transaction_ledger(raw: DataFrame, transaction_type: str = "Order") -> DataF
     cols = ORDER_KEY + ["line_no", "marketplace_name", "amount_type", "amount_description",
                         "amount", "posted_date", "quantity_purchased"]
     lines = raw.filter(cond).select(*cols).repartition(*ORDER_KEY)
-    return distinct_lines(lines, "order_id", "shipment_id", "sku")
+    return distinct_lines(lines)
 
 
 def order_lines(ledger: DataFrame, prof: Profile | str, rng: DateRange = ALL_DATES,
@@ -211,7 +211,9 @@ def flat_rate_tax_estimate(raw: DataFrame, product_rate: str = "0.1",
     cond = (is_detail() & (F.col("transaction_type") == "Order")
             & (F.col("marketplace_name") == "Amazon.com")
             & F.col("amount_type").isin("ItemPrice", "ItemWithheldTax", "Promotion"))
-    lines = distinct_lines(raw.filter(cond))
+    lines = distinct_lines(raw.filter(cond).select(
+        "source_file", "line_no", "order_id", "shipment_id", "sku", "amount_type", "amount_description",
+        "amount"))
     amt = F.coalesce(money("amount"), F.lit(0).cast(MONEY))
     prate = F.lit(product_rate).cast("decimal(3,2)")
     srate = F.lit(shipping_rate).cast("decimal(3,2)")
