@@ -120,25 +120,37 @@ def settlement_control_rows(raw: DataFrame) -> DataFrame:
                     F.coalesce("detail_lines", F.lit(0)).cast("bigint").alias("detail_lines")))
 
 
-def reconcile_settlements(raw: DataFrame) -> DataFrame:
-    """Per settlement: sum of its detail lines against the control total."""
-    lines = (detail_lines(raw).select("settlement_id", money("amount").alias("value"))
-             .groupBy("settlement_id")
+def reconcile_parts(raw: DataFrame) -> DataFrame:
+    """Per file and settlement: sum of plain amounts, lines skipped for a
+    non-plain amount, and the stated total of its control rows."""
+    lines = (detail_lines(raw, cols=["source_file", "line_no", "settlement_id", "amount"])
+             .select("source_file", "settlement_id", money("amount").alias("value"))
+             .groupBy("source_file", "settlement_id")
              .agg(F.coalesce(F.sum("value"), F.lit(0)).cast(MONEY).alias("line_total"),
                   F.count(F.when(F.col("value").isNull(), 1)).alias("skipped_lines")))
     control = (control_lines(raw)
-               .groupBy("settlement_id")
+               .groupBy("source_file", "settlement_id")
                .agg(F.sum(F.col("total_amount").try_cast(MONEY)).cast(MONEY).alias("control_total")))
-    joined = lines.join(control, "settlement_id", "full")
+    return lines.join(control, ["source_file", "settlement_id"], "full")
+
+
+def reconcile_from_parts(parts: DataFrame) -> DataFrame:
+    """Per settlement: line total against the stated control total."""
+    totals = (parts.groupBy("settlement_id")
+              .agg(F.coalesce(F.sum("line_total"), F.lit(0)).cast(MONEY).alias("line_total"),
+                   F.sum("control_total").cast(MONEY).alias("control_total"),
+                   F.coalesce(F.sum("skipped_lines"), F.lit(0)).cast("bigint").alias("skipped_lines")))
     diff = (F.col("line_total") - F.col("control_total")).cast(MONEY)
-    return joined.select(
-        "settlement_id",
-        F.coalesce("line_total", F.lit(0)).cast(MONEY).alias("line_total"),
-        "control_total",
-        diff.alias("difference"),
-        F.when(F.col("control_total").isNotNull(), diff == 0).alias("is_balanced"),
-        F.coalesce("skipped_lines", F.lit(0)).cast("bigint").alias("skipped_lines"),
-    )
+    return totals.select(
+        "settlement_id", "line_total", "control_total", diff.alias("difference"),
+        F.when(F.col("control_total").isNotNull(), diff == 0).alias("is_balanced"), "skipped_lines")
+
+
+def reconcile_settlements(raw: DataFrame) -> DataFrame:
+    """Per settlement: sum of its detail lines against the control total.
+    Both sides are reduced per file first, so a settlement's lines never
+    meet in one task."""
+    return reconcile_from_parts(reconcile_parts(raw))
 
 
 def posted_date_bounds(raw: DataFrame) -> DataFrame:

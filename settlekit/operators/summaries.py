@@ -17,16 +17,23 @@ from settlekit.profiles import ALL_DATES, DateRange, Profile
 GRAND_TOTAL = "Grand Total"
 
 
-def monthly_summary(raw: DataFrame, prof: Profile | str = "US", rng: DateRange = ALL_DATES) -> DataFrame:
-    """Per month, amount by amount type × transaction type, with margins.
-
-    The cells and all three margins come from one grouping-sets aggregate
-    (a single exchange); margin rows carry ``'Grand Total'``."""
+def summary_cells(raw: DataFrame, prof: Profile | str = "US", rng: DateRange = ALL_DATES,
+                  by: tuple[str, ...] = ()) -> DataFrame:
+    """Amount per month, amount type and transaction type (the summary's
+    cells, without margins), optionally also split by ``by`` columns."""
     lines = profile_lines(raw, prof, rng, where=F.col("amount_type").isNotNull())
+    return (lines.groupBy(*by, "month", "amount_type", "transaction_type")
+            .agg(money_sum("value").alias("amount")))
+
+
+def with_margins(cells: DataFrame, value: str = "amount") -> DataFrame:
+    """Cells plus their margins: ``'Grand Total'`` over amount types, over
+    transaction types and over both, per month. One grouping-sets
+    aggregate, so one exchange."""
     sets = [["month", "amount_type", "transaction_type"], ["month", "amount_type"],
             ["month", "transaction_type"], ["month"]]
-    agg = (lines.groupingSets(sets, "month", "amount_type", "transaction_type")
-           .agg(money_sum("value").alias("amount"),
+    agg = (cells.groupingSets(sets, "month", "amount_type", "transaction_type")
+           .agg(money_sum(value).alias("amount"),
                 F.grouping("amount_type").alias("g_a"), F.grouping("transaction_type").alias("g_t")))
     return agg.select(
         "month",
@@ -35,6 +42,13 @@ def monthly_summary(raw: DataFrame, prof: Profile | str = "US", rng: DateRange =
         "amount")
 
 
+def monthly_summary(raw: DataFrame, prof: Profile | str = "US", rng: DateRange = ALL_DATES) -> DataFrame:
+    """Per month, amount by amount type × transaction type, with margins,
+    over all marketplaces."""
+    lines = profile_lines(raw, prof, rng, where=F.col("amount_type").isNotNull())
+    return with_margins(lines, "value")
+
+
 def monthly_summary_wide(summary: DataFrame) -> DataFrame:
     """The summary as a sheet: per month and amount type, one column per
     transaction type (0 where absent) and a final ``Grand Total`` column.

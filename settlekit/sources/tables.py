@@ -23,6 +23,12 @@ REPORT_COLUMNS = (
 )
 LEDGER_COLUMNS = REPORT_COLUMNS + ("source_file", "line_no")
 
+# Raw settlement lines as delivered: every report column as text except the
+# settlement id, plus the delivered file and the line's number in it.
+RAW_LINE_SCHEMA = ", ".join(
+    [f"{c} {'bigint' if c == 'settlement_id' else 'string'}" for c in REPORT_COLUMNS]
+    + ["source_file string", "line_no bigint"])
+
 REQUIRED = {
     "settlement_lines": LEDGER_COLUMNS,
     "sku_map": ("channel_sku", "sku_backup", "row_no"),
