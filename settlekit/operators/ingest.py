@@ -48,5 +48,7 @@ def ingest(raw: DataFrame, root: str) -> dict[str, str]:
 
 
 def read_ledger(spark, path: str) -> DataFrame:
-    """The ledger table as written by ``ingest``, columns in ledger order."""
-    return spark.read.parquet(path).select(*LEDGER_TABLE_COLUMNS)
+    """The ledger table as written by ``ingest``, columns in ledger order.
+    Partition values are read back as text, as written."""
+    df = spark.read.option("basePath", path).parquet(path)
+    return df.withColumn("month", F.col("month").cast("string")).select(*LEDGER_TABLE_COLUMNS)

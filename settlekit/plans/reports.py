@@ -47,7 +47,7 @@ def report_index(spark, paths: dict[str, str]) -> DataFrame:
     parts = []
     for name, path in paths.items():
         df = spark.read.parquet(path)
-        month = F.col("month") if "month" in df.columns else F.lit(None).cast("string")
+        month = F.col("month").cast("string") if "month" in df.columns else F.lit(None).cast("string")
         parts.append(df.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("report"), "month", "rows", F.lit(path).alias("path")))
     out = parts[0]

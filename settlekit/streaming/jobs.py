@@ -47,7 +47,8 @@ def monthly_summary_handler(spark: SparkSession, root: str, prof="US"):
         replace_for_files(cells, p["summary_parts"], ("source_file",))
         months = [r[0] for r in cells.select("month").distinct().collect()]
         if months:
-            parts = spark.read.parquet(p["summary_parts"]).filter(F.col("month").isin(months))
+            parts = (spark.read.parquet(p["summary_parts"]).withColumn("month", F.col("month").cast("string"))
+                     .filter(F.col("month").isin(months)))
             replace_for_files(summaries.with_margins(parts), p["summary"], ("month",))
         store.replace(content)
     return handle
@@ -87,7 +88,8 @@ def run_ledger_load(spark: SparkSession, inbox: str, root: str, files_per_batch:
 def run_monthly_summary(spark: SparkSession, inbox: str, root: str, files_per_batch: int = 1) -> DataFrame:
     run_until_caught_up(spark, inbox, _paths(root)["checkpoint"], monthly_summary_handler(spark, root),
                         files_per_batch)
-    return spark.read.parquet(_paths(root)["summary"]).select("month", "amount_type", "transaction_type", "amount")
+    summary = spark.read.parquet(_paths(root)["summary"])
+    return summary.select(F.col("month").cast("string").alias("month"), "amount_type", "transaction_type", "amount")
 
 
 def run_reconciliation(spark: SparkSession, inbox: str, root: str, files_per_batch: int = 1) -> DataFrame:
