@@ -59,6 +59,8 @@ costs AS (
 
 PRODUCT_COSTS = (f"WITH {MAPPING_CTE}, {LANDED_CTE}, {FALLBACK_CTE}, {product_costs_cte('US')} "
                  "SELECT master_sku, product_cost, source FROM costs")
+PRODUCT_COSTS_CA = (f"WITH {MAPPING_CTE}, {LANDED_CTE}, {FALLBACK_CTE}, {product_costs_cte('CA')} "
+                    "SELECT master_sku, product_cost, source FROM costs")
 
 
 def _issues(table: str, key_col: str, raw_col: str, with_cost: bool) -> str:

@@ -14,7 +14,6 @@ def rate_sql(amount: str, qty: str) -> str:
 
 def import_sql(profile: str) -> str:
     tc = ", tax_code" if profile == "CA" else ""
-    tcol = "tax_code" if profile == "CA" else "'' AS tax_code"
     return f"""{details_ctes(profile)}, {LANDED_CTE}, {FALLBACK_COST_CTE}, {product_costs_cte(profile)},
 prod AS (
     SELECT month, master_sku{tc}, CAST(sum(qty) AS BIGINT) AS total_qty,
@@ -44,6 +43,12 @@ SELECT month, master_sku, '' AS tax_code, CAST(sum(qty) AS BIGINT) AS total_qty,
 FROM details WHERE master_sku IS NOT NULL GROUP BY month, master_sku
 """
 
+SKU_ROLLUP_CA = f"""{details_ctes('CA')}
+SELECT month, master_sku, tax_code, CAST(sum(qty) AS BIGINT) AS total_qty,
+       CAST(sum(total_amount) AS DECIMAL(18,2)) AS total_amount, count(*) AS lines
+FROM details WHERE master_sku IS NOT NULL GROUP BY month, master_sku, tax_code
+"""
+
 IMPORT_ROWS_WITHOUT_COST = f"""
 WITH imp AS ({US_ORDER_IMPORT})
 SELECT month, master_sku, total_qty, total_amount FROM imp WHERE NOT is_shipping AND product_cost IS NULL

@@ -65,8 +65,9 @@ SELECT CASE folder WHEN 'us' THEN CAST(try_strptime(split_part(deposit_date, ' '
 FROM controls GROUP BY ALL
 """
 
-MONTHLY_SUMMARY = f"""
-WITH {LINES}, {profile_base('US')},
+def monthly_summary_sql(profile: str) -> str:
+    return f"""
+WITH {LINES}, {profile_base(profile)},
 b AS (SELECT month, amount_type, transaction_type, amt FROM base WHERE amount_type IS NOT NULL)
 SELECT month, amount_type, transaction_type, CAST(sum(amt) AS DECIMAL(18,2)) AS amount FROM b GROUP BY ALL
 UNION ALL
@@ -77,6 +78,10 @@ UNION ALL
 SELECT month, 'Grand Total', 'Grand Total', CAST(sum(amt) AS DECIMAL(18,2)) FROM b GROUP BY ALL
 """
 
+
+MONTHLY_SUMMARY = monthly_summary_sql("US")
+MONTHLY_SUMMARY_CA = monthly_summary_sql("CA")
+
 SETTLEMENT_SUMMARY = f"""
 WITH {LINES}
 SELECT settlement_id, transaction_type, amount_type, CAST(sum(amt) AS DECIMAL(18,2)) AS amount, count(*) AS lines

@@ -20,6 +20,8 @@ US_ORDER_AMOUNTS = f"{amounts_ctes('US')} SELECT {AMOUNT_COLUMNS} FROM amounts"
 CA_ORDER_AMOUNTS = f"{amounts_ctes('CA')} SELECT {AMOUNT_COLUMNS} FROM amounts"
 REFUND_AMOUNTS = (f"WITH {LINES}, {order_base('US', 'Refund', any_type=True)}, {amounts_select(ZERO)} "
                   f"SELECT {AMOUNT_COLUMNS} FROM amounts")
+REFUND_AMOUNTS_CA = (f"WITH {LINES}, {order_base('CA', 'Refund', any_type=True)}, {amounts_select(ZERO)} "
+                     f"SELECT {AMOUNT_COLUMNS} FROM amounts")
 FULL_SHIPPING_TAX_ORDER_AMOUNTS = (f"WITH {LINES}, {order_base('US')}, {amounts_select(FULL_SHIPPING_TAX, 'double')} "
                                    f"SELECT {AMOUNT_COLUMNS} FROM amounts")
 
@@ -127,8 +129,13 @@ SELECT order_id, shipment_id, sku, count(DISTINCT month) AS months, min(month) A
 FROM amounts GROUP BY order_id, shipment_id, sku HAVING count(DISTINCT month) >= 2
 """
 
-ORDER_REPORT_ROWS = f"""{details_ctes('US')}
+def order_report_rows_sql(profile: str) -> str:
+    return f"""{details_ctes(profile)}
 SELECT row_number() OVER (ORDER BY month, shipment_id, order_id, sku, source_file) AS position,
        source_file, month, order_id, shipment_id, sku
 FROM details
 """
+
+
+ORDER_REPORT_ROWS = order_report_rows_sql("US")
+ORDER_REPORT_ROWS_CA = order_report_rows_sql("CA")

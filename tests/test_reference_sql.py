@@ -76,6 +76,11 @@ CASES = [
     ("ca_tax_by_code", jobs.ca_tax_by_code, imports_sql.CA_TAX_BY_CODE),
     ("shipping_by_tax_code", jobs.shipping_by_tax_code, imports_sql.SHIPPING_BY_TAX_CODE),
     ("tax_report_vs_ledger", jobs.tax_report_vs_ledger, imports_sql.TAX_REPORT_VS_LEDGER),
+ ("product_costs_ca", jobs.product_costs_ca, dimensions_sql.PRODUCT_COSTS_CA),
+    ("monthly_summary_ca", jobs.monthly_summary_ca, ledger_sql.MONTHLY_SUMMARY_CA),
+    ("refund_amounts_ca", jobs.refund_amounts_ca, orders_sql.REFUND_AMOUNTS_CA),
+    ("order_report_rows_ca", jobs.order_report_rows_ca, orders_sql.ORDER_REPORT_ROWS_CA),
+    ("sku_rollup_ca", jobs.sku_rollup_ca, imports_sql.SKU_ROLLUP_CA),
 ]
 
 
