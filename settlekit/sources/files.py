@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from settlekit.functions.joins import broadcast_if_small
 from settlekit.session import cut_lineage
-from settlekit.sources.tables import REPORT_COLUMNS, MissingColumns, require_columns
+from settlekit.sources.tables import REPORT_COLUMNS, MissingColumns
 
 
 def _number_rows_in_files(df: DataFrame, name: str) -> DataFrame:
@@ -37,17 +38,39 @@ def _number_rows_in_files(df: DataFrame, name: str) -> DataFrame:
             .withColumn(name, pos).drop("_block", "_mid", "_first", "_offset"))
 
 
+# Widest settlement file accepted; unused trailing columns read as null.
+MAX_COLUMNS = 96
+
+
 def read_settlement_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Settlement reports: UTF-8, tab-separated, with a header naming the 24
-    report columns (``-`` or ``_``). Returns the ledger's raw-line layout:
-    every report column as text, ``source_file`` and ``line_no`` (1 = the
-    control row). A file missing a report column is an error."""
-    df = (spark.read.option("header", True).option("sep", "\t").option("quote", '"')
-          .option("escape", '"').option("inferSchema", False).option("mode", "FAILFAST")
-          .csv(paths))
-    df = df.toDF(*[c.strip().replace("-", "_") for c in df.columns])
-    require_columns(df, REPORT_COLUMNS, "settlement file")
-    lines = _number_rows_in_files(df.select(*REPORT_COLUMNS), "line_no")
+    report columns (``-`` or ``_``) in any order. Returns the ledger's
+    raw-line layout: every report column as text, ``source_file`` and
+    ``line_no`` (1 = the control row).
+
+    Each file's own header binds its columns by name, so files whose
+    columns come in different orders read correctly in one pass: rows are
+    read as positional text, the header row of each file (its first row) is
+    kept in a small per-file table, and every report column is picked from
+    the position its file's header gives it. A file missing a report column
+    is an error."""
+    schema = ", ".join(f"_c{i} string" for i in range(MAX_COLUMNS))
+    cells = (spark.read.schema(schema).option("header", False).option("sep", "\t")
+             .option("quote", '"').option("escape", '"').csv(paths))
+    numbered = _number_rows_in_files(cells, "_row")
+    row = F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)])
+    names = F.transform(row, lambda c: F.regexp_replace(F.trim(c), "-", "_"))
+    headers = cut_lineage(numbered.filter(F.col("_row") == 1).select("source_file", names.alias("_header")))
+    missing = (headers.select("source_file", F.array_except(F.array(*[F.lit(c) for c in REPORT_COLUMNS]),
+                                                            "_header").alias("missing"))
+               .filter(F.size("missing") > 0).limit(5).collect())
+    if missing:
+        detail = "; ".join(f"{r.source_file}: {', '.join(r.missing)}" for r in missing)
+        raise MissingColumns(f"settlement file lacks report columns: {detail}")
+    # One header row per file: broadcast once its row count is proven small.
+    data = numbered.filter(F.col("_row") > 1).join(broadcast_if_small(headers, 100_000), "source_file")
+    picked = [F.get(row, F.array_position("_header", c).cast("int") - 1).alias(c) for c in REPORT_COLUMNS]
+    lines = data.select(*picked, "source_file", (F.col("_row") - 1).alias("line_no"))
     return lines.withColumn("settlement_id", F.col("settlement_id").try_cast("bigint"))
 
 

@@ -67,8 +67,9 @@ class Tables:
             df = self.spark.read.parquet(self.path(name))
             if name in REQUIRED:
                 require_columns(df, REQUIRED[name], name)
-            if name in COST_SHEETS and len(df.columns) < 11:
-                raise MissingColumns(f"{name} needs at least 11 columns, has {len(df.columns)}")
+            sheet_cols = [c for c in df.columns if c != "row_no"]
+            if name in COST_SHEETS and len(sheet_cols) < 11:
+                raise MissingColumns(f"{name} needs at least 11 columns, has {len(sheet_cols)}")
             self._cache[name] = df
         return self._cache[name]
 
