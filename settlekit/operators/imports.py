@@ -22,19 +22,22 @@ IMPORT_COLUMNS = ["month", "master_sku", "is_shipping", "total_qty", "total_amou
                   "product_cost", "total_cost"]
 
 
-def _tax_code_col(details: DataFrame):
-    return F.col("tax_code") if "tax_code" in details.columns else F.lit("")
-
-
-def rollup_groups(details: DataFrame) -> DataFrame:
-    """Units, amount, shipping and row count per (month, master SKU, tax
-    code), unmapped SKUs kept as a null group. ``tax_code`` is ``''`` for US."""
-    return (details.withColumn("tax_code", _tax_code_col(details))
-            .groupBy("month", "master_sku", "tax_code")
-            .agg(F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("total_qty"),
-                 money_sum("total_amount").alias("total_amount"),
-                 money_sum("total_shipping").alias("total_shipping"),
-                 F.count(F.lit(1)).alias("lines")))
+def rollup_groups(details: DataFrame, by_tax_code: bool | None = None) -> DataFrame:
+    """Units, amount, shipping and row count per month and master SKU (and
+    tax code, for details that carry one), unmapped SKUs kept as a null
+    group. ``tax_code`` is ``''`` when not grouped by it."""
+    has_code = "tax_code" in details.columns
+    if by_tax_code is None:
+        by_tax_code = has_code
+    if by_tax_code and not has_code:
+        details = details.withColumn("tax_code", F.lit(""))
+    keys = ["month", "master_sku"] + (["tax_code"] if by_tax_code else [])
+    grouped = (details.groupBy(*keys)
+               .agg(F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("total_qty"),
+                    money_sum("total_amount").alias("total_amount"),
+                    money_sum("total_shipping").alias("total_shipping"),
+                    F.count(F.lit(1)).alias("lines")))
+    return grouped if by_tax_code else grouped.withColumn("tax_code", F.lit(""))
 
 
 def sku_rollup(details: DataFrame) -> DataFrame:
@@ -56,13 +59,12 @@ def shipping_totals(groups: DataFrame, by_tax_code: bool) -> DataFrame:
 def order_import(details: DataFrame, costs: DataFrame, prof: Profile | str) -> DataFrame:
     """Import rows: one product row per month and master SKU (and tax code
     for Canada) with unit rate and product cost, plus one ``Shipping`` row
-    per month (and tax code) whose net shipping is not 0."""
+    per month (and tax code) whose net shipping is not 0. The details are
+    aggregated once; product and shipping rows both come from that result."""
     prof = as_profile(prof)
-    groups = rollup_groups(details)
+    groups = rollup_groups(details, prof.by_tax_code)
     keys = ["month", "master_sku"] + (["tax_code"] if prof.by_tax_code else [])
-    products = (groups.filter(F.col("master_sku").isNotNull()).groupBy(*keys)
-                .agg(F.sum("total_qty").cast("bigint").alias("total_qty"),
-                     money_sum("total_amount").alias("total_amount")))
+    products = groups.filter(F.col("master_sku").isNotNull())
     cost_dim = costs.select("master_sku", "product_cost")
     products = lookup(products, cost_dim, "master_sku").select(
         *keys, F.lit(False).alias("is_shipping"), "total_qty", "total_amount",
@@ -165,6 +167,6 @@ def unmapped_skus(details: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def shipping_by_tax_code(details: DataFrame) -> DataFrame:
     """Per month and tax code, net shipping of the detail rows when not 0."""
-    groups = rollup_groups(details)
+    groups = rollup_groups(details, True)
     return shipping_totals(groups, True).select("month", "tax_code", "total_shipping",
                                                  F.col("lines").cast("bigint").alias("lines"))

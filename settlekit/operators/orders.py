@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from settlekit.functions.dates import month_of, parse_date
 from settlekit.functions.joins import lookup
@@ -48,13 +49,9 @@ def transaction_ledger(raw: DataFrame, transaction_type: str = "Order") -> DataF
     return distinct_lines(lines)
 
 
-def order_lines(ledger: DataFrame, prof: Profile | str, rng: DateRange = ALL_DATES,
-                amount_types: tuple[str, ...] | None = None,
-                relabel: bool | None = None) -> DataFrame:
-    """Lines of a profile's order (or refund) report: its marketplace, plain
-    money, a posted date in its format inside the range, known component.
-    Adds ``value``, ``month``, ``component`` and ``qty``."""
-    prof = as_profile(prof)
+def _order_line_parts(prof: Profile, rng: DateRange, amount_types: tuple[str, ...] | None,
+                      relabel: bool | None):
+    """(condition, month, component) defining a profile's report lines."""
     types = prof.order_amount_types if amount_types is None else amount_types
     relabel = prof.relabel_shipping_tax if relabel is None else relabel
     posted = parse_date("posted_date", prof.date_format)
@@ -67,8 +64,18 @@ def order_lines(ledger: DataFrame, prof: Profile | str, rng: DateRange = ALL_DAT
     if relabel:
         old, new = CA_SHIPPING_TAX_ALIAS
         comp = F.when(comp == old, F.lit(new)).otherwise(comp)
+    return cond, month_of(posted), comp
+
+
+def order_lines(ledger: DataFrame, prof: Profile | str, rng: DateRange = ALL_DATES,
+                amount_types: tuple[str, ...] | None = None,
+                relabel: bool | None = None) -> DataFrame:
+    """Lines of a profile's order (or refund) report: its marketplace, plain
+    money, a posted date in its format inside the range, known component.
+    Adds ``value``, ``month``, ``component`` and ``qty``."""
+    cond, month, comp = _order_line_parts(as_profile(prof), rng, amount_types, relabel)
     return ledger.filter(cond).select(
-        *ORDER_KEY, "line_no", month_of(posted).alias("month"), comp.alias("component"),
+        *ORDER_KEY, "line_no", month.alias("month"), comp.alias("component"),
         money("amount").alias("value"), whole_number("quantity_purchased").alias("qty"))
 
 
@@ -76,37 +83,47 @@ def _in(components) -> Column:
     return F.col("component").isin(*components) if components else F.lit(False)
 
 
-def fold_amounts(lines: DataFrame, shipping_tax=(), numeric_rate: bool = False,
-                 with_units: bool = False) -> DataFrame:
-    """Fold component lines into the order measures per line key.
-
-    ``with_units`` also returns ``principal_lines`` and ``principal_qty``
-    (units over ``Principal:ItemPrice`` lines, null as 0) so that order
-    details need no second aggregate for quantities."""
+def _measure_aggs(shipping_tax=(), with_units: bool = False, when: Column | None = None) -> list[Column]:
+    """Conditional sums of the order measures over component lines."""
+    def part(components):
+        hit = _in(components) if when is None else (_in(components) & when)
+        return sum_if(hit, "value")
     aggs = [
-        sum_if(_in(PRODUCT_AMOUNT), "value").alias("product_amount"),
-        sum_if(_in(PRODUCT_TAX), "value").alias("product_tax"),
-        sum_if(_in(SHIPPING), "value").alias("shipping"),
-        (sum_if(_in(shipping_tax), "value") if shipping_tax else F.lit(0).cast(MONEY)).alias("shipping_tax"),
-        sum_if(_in(GIFTWRAP), "value").alias("giftwrap"),
-        sum_if(_in(GIFTWRAP_TAX), "value").alias("giftwrap_tax"),
+        part(PRODUCT_AMOUNT).alias("product_amount"),
+        part(PRODUCT_TAX).alias("product_tax"),
+        part(SHIPPING).alias("shipping"),
+        (part(shipping_tax) if shipping_tax else F.lit(0).cast(MONEY)).alias("shipping_tax"),
+        part(GIFTWRAP).alias("giftwrap"),
+        part(GIFTWRAP_TAX).alias("giftwrap_tax"),
     ]
     if with_units:
         principal = F.col("component") == PRINCIPAL
         aggs += [F.count(F.when(principal, 1)).alias("principal_lines"),
                  F.coalesce(F.sum(F.when(principal, F.coalesce("qty", F.lit(0)))), F.lit(0))
                  .cast("bigint").alias("principal_qty")]
-    folded = lines.groupBy(*LINE_KEY).agg(*aggs)
+    return aggs
+
+
+def _finish_amounts(folded: DataFrame, numeric_rate: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     rate = (ratio_or_null("product_tax", "product_amount") if numeric_rate
             else tax_rate_text("product_tax", "product_amount"))
-    out = folded.select(
+    return folded.select(
         *LINE_KEY, "product_amount", "product_tax", rate.alias("tax_rate"), "shipping",
         "shipping_tax", (F.col("shipping") + F.col("shipping_tax")).cast(MONEY).alias("total_shipping"),
         "giftwrap", "giftwrap_tax",
         (F.col("product_amount") + F.col("product_tax") + F.col("giftwrap") + F.col("giftwrap_tax"))
-        .cast(MONEY).alias("total_amount"),
-        *(["principal_lines", "principal_qty"] if with_units else []))
-    return out
+        .cast(MONEY).alias("total_amount"), *extra)
+
+
+def fold_amounts(lines: DataFrame, shipping_tax=(), numeric_rate: bool = False,
+                 with_units: bool = False) -> DataFrame:
+    """Fold component lines into the order measures per line key.
+
+    ``with_units`` also returns ``principal_lines`` and ``principal_qty``
+    (units over ``Principal:ItemPrice`` lines, null as 0)."""
+    folded = lines.groupBy(*LINE_KEY).agg(*_measure_aggs(shipping_tax, with_units))
+    extra = ("principal_lines", "principal_qty") if with_units else ()
+    return _finish_amounts(folded, numeric_rate, extra)
 
 
 def order_amounts(raw: DataFrame, prof: Profile | str, rng: DateRange = ALL_DATES) -> DataFrame:
@@ -156,16 +173,40 @@ def amounts_with_units(raw: DataFrame, prof: Profile | str, rng: DateRange = ALL
     """Order amounts with ``qty`` resolved: principal units when the line has
     a principal line (null quantity counts 0, no fallback), else the
     fallback units of its file and order key, else 0. Keeps
-    ``principal_lines``, ``fallback_quantity`` and ``withheld_lines``."""
+    ``principal_lines``, ``fallback_quantity`` and ``withheld_lines``.
+
+    One scan and one shuffle: the order lines are partitioned on the order
+    key; a single aggregate per (order key, month) carries both the report
+    measures of the lines in the report and the withheld-tax units of every
+    withheld-tax line (those outside the report, with an invalid date or
+    another marketplace, fall in a null month). The fallback per order key
+    is summed from that small aggregate and joined back on the same
+    partitioning."""
     prof = as_profile(prof)
-    ledger = transaction_ledger(raw, "Order")
-    amounts = fold_amounts(order_lines(ledger, prof, rng), shipping_tax=prof.shipping_tax,
-                           with_units=True)
-    fallback = fallback_from_ledger(ledger)
-    joined = amounts.join(fallback, ORDER_KEY, "left")
+    cond, month, comp = _order_line_parts(prof, rng, None, None)
+    withheld = F.col("amount_type") == "ItemWithheldTax"
+    lines = (transaction_ledger(raw, "Order").filter(cond | withheld)
+             .select(*ORDER_KEY, F.when(cond, month).alias("month"), F.when(cond, comp).alias("component"),
+                     F.when(cond, money("amount")).alias("value"),
+                     whole_number("quantity_purchased").alias("qty"), withheld.alias("withheld")))
+    grouped = lines.groupBy(*LINE_KEY).agg(
+        *_measure_aggs(prof.shipping_tax, with_units=True),
+        F.coalesce(F.sum(F.when(F.col("withheld"), F.coalesce("qty", F.lit(0)))), F.lit(0))
+        .cast("bigint").alias("fb_qty"),
+        F.count(F.when(F.col("withheld"), 1)).alias("fb_lines"))
+    # The window's partition is one order key's few months; the rows are
+    # already hash-partitioned on that key, so it adds no exchange.
+    key = Window.partitionBy(*ORDER_KEY)
+    withheld_lines = F.sum("fb_lines").over(key)
+    with_fallback = (grouped.withColumn("withheld_lines", withheld_lines)
+                     .withColumn("fallback_quantity",
+                                 F.when(F.col("withheld_lines") > 0, F.sum("fb_qty").over(key)).cast("bigint")))
+    amounts = _finish_amounts(with_fallback.filter(F.col("month").isNotNull()),
+                              extra=("principal_lines", "principal_qty", "fallback_quantity", "withheld_lines"))
     qty = (F.when(F.col("principal_lines") > 0, F.col("principal_qty"))
            .otherwise(F.coalesce("fallback_quantity", F.lit(0))))
-    return joined.withColumn("qty", qty.cast("bigint"))
+    return amounts.withColumn("qty", qty.cast("bigint")).withColumn(
+        "withheld_lines", F.when(F.col("withheld_lines") > 0, F.col("withheld_lines")))
 
 
 def missing_qty_keys(raw: DataFrame, prof: Profile | str, rng: DateRange = ALL_DATES) -> DataFrame:
