@@ -33,8 +33,8 @@ def _number_rows_in_files(df: DataFrame, name: str) -> DataFrame:
     before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     pos = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint")
-    return (tagged.join(F.broadcast(offsets.select("source_file", "_block", "_first", "_offset")),
-                        ["source_file", "_block"])
+    offsets = broadcast_if_small(offsets.select("source_file", "_block", "_first", "_offset"))
+    return (tagged.join(offsets, ["source_file", "_block"])
             .withColumn(name, pos).drop("_block", "_mid", "_first", "_offset"))
 
 
