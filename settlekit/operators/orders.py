@@ -37,12 +37,14 @@ AMOUNT_COLUMNS = ["product_amount", "product_tax", "tax_rate", "shipping", "ship
                   "total_shipping", "giftwrap", "giftwrap_tax", "total_amount"]
 
 
-def transaction_ledger(raw: DataFrame, transaction_type: str = "Order") -> DataFrame:
+def transaction_ledger(raw: DataFrame, transaction_type: str = "Order",
+                       require_shipment: bool = True) -> DataFrame:
     """Distinct detail lines of one transaction type with a full order key,
     hash-partitioned on the order key (see the module notes)."""
     cond = (is_detail() & (F.col("transaction_type") == transaction_type)
-            & F.col("order_id").isNotNull() & F.col("shipment_id").isNotNull()
-            & F.col("sku").isNotNull())
+            & F.col("order_id").isNotNull() & F.col("sku").isNotNull())
+    if require_shipment:
+        cond = cond & F.col("shipment_id").isNotNull()
     cols = ORDER_KEY + ["line_no", "marketplace_name", "amount_type", "amount_description",
                         "amount", "posted_date", "quantity_purchased"]
     lines = raw.filter(cond).select(*cols).repartition(*ORDER_KEY)
@@ -134,10 +136,13 @@ def order_amounts(raw: DataFrame, prof: Profile | str, rng: DateRange = ALL_DATE
     return fold_amounts(lines, shipping_tax=prof.shipping_tax)
 
 
-def refund_amounts(raw: DataFrame, prof: Profile | str, rng: DateRange = ALL_DATES) -> DataFrame:
+def refund_amounts(raw: DataFrame, prof: Profile | str, rng: DateRange = ALL_DATES,
+                   keep_missing_shipment: bool = False) -> DataFrame:
     """Refunded order lines of any amount type, signs as posted, shipping
-    tax 0. Refund lines with no shipment id are left out."""
-    lines = order_lines(transaction_ledger(raw, "Refund"), prof, rng, amount_types=(), relabel=False)
+    tax 0. Refund lines with no shipment id are left out unless
+    ``keep_missing_shipment``, which keeps them under a null shipment id."""
+    ledger = transaction_ledger(raw, "Refund", require_shipment=not keep_missing_shipment)
+    lines = order_lines(ledger, prof, rng, amount_types=(), relabel=False)
     return fold_amounts(lines)
 
 

@@ -18,8 +18,21 @@ from settlekit.sources.tables import Tables
 from settlekit.sources.writers import write_reports
 
 
+class EmptyCostSheet(ValueError):
+    pass
+
+
+def require_costs(t: Tables) -> None:
+    """A report run needs both cost sheets: an empty one would silently
+    leave every product cost unknown, so the run stops instead."""
+    for name in ("landed_costs", "fallback_costs"):
+        if t.table(name).limit(1).count() == 0:
+            raise EmptyCostSheet(f"{name} has no rows")
+
+
 def build_reports(t: Tables, prof="US", rng: DateRange = ALL_DATES) -> dict[str, DataFrame]:
     prof = as_profile(prof)
+    require_costs(t)
     raw = t.settlement_lines
     mapping = dimensions.sku_mapping(t.sku_map)
     juris = tax.order_jurisdictions(t.tax_report) if prof.by_tax_code else None

@@ -165,6 +165,8 @@ def test_refund_without_shipment_is_left_out(spark):
     rows[13] = dict(rows[13], shipment_id=None)
     raw = spark.createDataFrame(rows, golden.RAW_LINE_SCHEMA)
     assert orders.refund_amounts(raw, "US").count() == 0
+    kept = orders.refund_amounts(raw, "US", keep_missing_shipment=True).collect()
+    assert [(r.order_id, r.shipment_id, r.total_amount) for r in kept] == [("A", None, D("-40.00"))]
 
 
 def test_no_tax_report_gives_blank_codes(spark):

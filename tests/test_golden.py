@@ -124,3 +124,24 @@ def test_fused_units_equal_separate_quantity_join(spark, dims):
     joined = (amounts.join(q, orders.LINE_KEY, "left").join(fb, orders.ORDER_KEY, "left")
               .select(*orders.LINE_KEY, F.coalesce("quantity", "fallback_quantity", F.lit(0)).alias("qty")))
     assert sorted(det.collect()) == sorted(joined.collect())
+
+
+def test_wide_summary_matches_long_summary(spark):
+    long = summaries.monthly_summary(golden.ledger(spark, "US"))
+    wide = summaries.monthly_summary_wide(long).collect()
+    cells = {(r.month, r.amount_type, r.transaction_type): r.amount for r in long.collect()}
+    for row in wide:
+        for ttype in ("Order", "Refund", "Grand Total"):
+            assert row[ttype] == cells.get((row.month, row.amount_type, ttype), D("0"))
+    assert [(r.month, r.amount_type) for r in wide][-1] == ("202502", "Grand Total")
+
+
+def test_report_run_stops_on_empty_cost_sheet(spark, tmp_path):
+    from settlekit.plans import reports
+    from settlekit.sources.tables import open_tables
+    golden.ledger(spark, "US").write.parquet(str(tmp_path / "settlement_lines.parquet"))
+    golden.sku_map(spark).write.parquet(str(tmp_path / "sku_map.parquet"))
+    golden.cost_sheet(spark, [("M1", "1", 1)]).write.parquet(str(tmp_path / "landed_costs.parquet"))
+    golden.cost_sheet(spark, []).write.parquet(str(tmp_path / "fallback_costs.parquet"))
+    with pytest.raises(reports.EmptyCostSheet):
+        reports.build_reports(open_tables(spark, str(tmp_path)), "US")
