@@ -24,7 +24,7 @@ from settlekit.profiles import ALL_DATES, DateRange, Profile, profile as as_prof
 LINE_ID = ["source_file", "line_no"]
 
 
-def is_detail(df: DataFrame | None = None) -> Column:
+def is_detail() -> Column:
     return F.col("transaction_type").isNotNull()
 
 

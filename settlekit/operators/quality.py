@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.functions.dates import date_in_file_format, day_in_file_format, time_in_file_format
+from settlekit.functions.joins import broadcast_if_small
 from settlekit.functions.money import money_sum
-from settlekit.functions.text import MONEY, account_of, is_plain_money, money
-from settlekit.operators.ledger import LINE_ID, control_lines, detail_lines, file_lines, is_control, is_detail
-
-ACCOUNT_MARKETPLACE = {"US": "Amazon.com", "CA": "Amazon.ca"}
-
+from settlekit.functions.text import account_of, is_plain_money, money
+from settlekit.operators.ledger import LINE_ID, control_lines, detail_lines, file_lines, is_control
 
 def repeated_line_report(raw: DataFrame) -> DataFrame:
     """Line ids delivered more than once: copies, and whether all copies are
@@ -35,7 +33,9 @@ def late_posted_lines(raw: DataFrame) -> DataFrame:
               .filter(F.col("start_date").isNotNull())
               .groupBy("settlement_id").agg(F.min("start_date").alias("start_date")))
     lines = file_lines(raw).select("settlement_id", "posted", "month", "value")
-    late = lines.join(starts, "settlement_id").filter(F.col("posted") < F.col("start_date"))
+    # One start date per settlement: shipped to the tasks, so a settlement
+    # holding a large share of the lines never meets them in one task.
+    late = lines.join(broadcast_if_small(starts), "settlement_id").filter(F.col("posted") < F.col("start_date"))
     return (late.groupBy("settlement_id", "month")
             .agg(F.count(F.lit(1)).alias("late_lines"), money_sum("value").alias("late_amount"),
                  F.max(F.datediff("start_date", "posted")).cast("int").alias("max_days_early")))
@@ -82,7 +82,7 @@ def late_line_restatement(raw: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per month, money that arrived after the month closed (00:00 UTC on
     the 6th of the next month)."""
     firsts = arrivals.groupBy("source_file").agg(F.min("received_at").alias("arrived"))
-    lines = file_lines(raw).select("source_file", "month", "value").join(firsts, "source_file")
+    lines = file_lines(raw).select("source_file", "month", "value").join(broadcast_if_small(firsts), "source_file")
     next_month = F.add_months(F.to_date("month", "yyyyMM"), 1)
     close = F.make_timestamp(F.year(next_month), F.month(next_month), F.lit(6),
                              F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))

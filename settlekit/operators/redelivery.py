@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from settlekit.functions.text import money
+from settlekit.functions.joins import broadcast_if_small
 from settlekit.operators.ledger import detail_lines
 from settlekit.session import cut_lineage
 from settlekit.sources.writers import write_table
@@ -43,7 +44,8 @@ def merge_arrivals(spark: SparkSession, raw: DataFrame, arrivals: DataFrame, roo
         F.max_by("arrival_id", "received_at").alias("arrival_id"), F.max("received_at").alias("received_at")))
     if latest.limit(1).count() == 0:
         return {"ledger": ledger_path, "applied": log_path}
-    lines = (detail_lines(raw).join(latest.select("source_file"), "source_file", "left_semi")
+    files = broadcast_if_small(latest.select("source_file"))
+    lines = (detail_lines(raw).join(files, "source_file", "left_semi")
              .select("source_file", "line_no", "settlement_id", "transaction_type", "order_id", "sku",
                      money("amount").alias("amount")))
     write_table(lines, ledger_path, ("source_file",))

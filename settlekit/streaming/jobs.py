@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.operators import dimensions, ingest, ledger, orders, summaries
-from settlekit.streaming.deliveries import LineStore, read_table, replace_for_files, run_until_caught_up
+from settlekit.streaming.deliveries import LineStore, replace_for_files, run_until_caught_up
 
 
 def _paths(root: str) -> dict[str, str]:
@@ -106,6 +106,3 @@ def run_details_upsert(spark: SparkSession, inbox: str, root: str, sku_map: Data
         "source_file", "month", "order_id", "shipment_id", "sku", "total_amount", "total_shipping",
         "qty", "master_sku")
 
-
-__all__ = ["run_ledger_load", "run_monthly_summary", "run_reconciliation", "run_details_upsert",
-           "read_table"]

@@ -4,7 +4,6 @@ counts, held-out data or their own laws."""
 from __future__ import annotations
 
 import math
-import os
 from collections import defaultdict
 
 import pytest
