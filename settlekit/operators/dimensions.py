@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.functions.joins import broadcast_if_small
 from settlekit.functions.text import COST, is_plain_decimal, strip
 from settlekit.profiles import Profile, profile as as_profile
 
@@ -59,8 +58,9 @@ def product_costs(mapping: DataFrame, landed: DataFrame, fallback: DataFrame,
     prof = as_profile(prof)
     skus = mapping.select("master_sku").distinct()
     m = strip("master_sku")
-    l = broadcast_if_small(landed.select(F.col("sku").alias("m"), F.col("cost").alias("landed")))
-    f = broadcast_if_small(fallback.select(F.col("sku").alias("m"), F.col("cost").alias("fb")))
+    # All three inputs are sheet-sized, so plain joins: no side is fact data.
+    l = landed.select(F.col("sku").alias("m"), F.col("cost").alias("landed"))
+    f = fallback.select(F.col("sku").alias("m"), F.col("cost").alias("fb"))
     j = skus.withColumn("m", m).join(l, "m", "left").join(f, "m", "left")
     unknown = F.lit(0).cast(COST) if prof.unknown_cost_is_zero else F.lit(None).cast(COST)
     is_ship = F.lower("m") == "shipping"
