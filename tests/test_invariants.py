@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from settlekit.operators import dimensions, imports, orders, summaries
 from settlekit.profiles import DateRange
 from settlekit.sources.tables import open_tables

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from settlekit.plans import jobs
 
 JOBS = [n for n in dir(jobs) if not n.startswith("_") and n not in (

@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from settlekit.operators import aliases, analytics, ingest, ledger, ordering, redelivery
 from settlekit.plans import jobs
 from settlekit.session import run_folder

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql, data_dir
+from support import assert_matches_sql, data_dir
 from settlekit.operators import dimensions_sql, imports_sql, ledger_sql, orders_sql, tax_sql
 from settlekit.plans import jobs
 
