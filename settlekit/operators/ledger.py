@@ -71,31 +71,41 @@ def in_range(date_col: Column, rng: DateRange) -> Column:
     return cond
 
 
+# Every base line keeps its id, amount and posted date; jobs name the rest,
+# so de-duplication shuffles only the columns a job reads.
+BASE_COLUMNS = ["source_file", "line_no", "amount", "posted_date"]
+
+
+def _with_base(keep) -> list[str]:
+    return BASE_COLUMNS + [c for c in keep if c not in BASE_COLUMNS]
+
+
 def profile_lines(raw: DataFrame, prof: Profile | str, rng: DateRange = ALL_DATES,
-                  where: Column | None = None, cols: list[str] | None = None) -> DataFrame:
+                  where: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Base lines of a profile report: distinct detail lines with plain money
-    and a posted date that parses in the profile's format, inside the range.
-    Adds ``value`` (the amount as decimal), ``posted`` (date) and ``month``."""
+    and a posted date that parses in the profile's format, inside the range,
+    with the columns in ``keep``. Adds ``value`` (the amount as decimal),
+    ``posted`` (date) and ``month``."""
     prof = as_profile(prof)
     posted = parse_date("posted_date", prof.date_format)
     cond = is_plain_money("amount") & in_range(posted, rng)
     if where is not None:
         cond = cond & where
-    return (detail_lines(raw, cond, cols)
+    return (detail_lines(raw, cond, _with_base(keep))
             .withColumn("value", money("amount"))
             .withColumn("posted", parse_date("posted_date", prof.date_format))
             .withColumn("month", month_of("posted")))
 
 
-def file_lines(raw: DataFrame, where: Column | None = None, cols: list[str] | None = None) -> DataFrame:
+def file_lines(raw: DataFrame, where: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct detail lines with plain money and a posted date valid in
-    their own file's format (``us`` folder ``yyyy-M-d``, ``ca`` ``d.M.yyyy``).
-    Adds ``value``, ``posted`` and ``month``."""
+    their own file's format (``us`` folder ``yyyy-M-d``, ``ca`` ``d.M.yyyy``),
+    with the columns in ``keep``. Adds ``value``, ``posted`` and ``month``."""
     posted = date_in_file_format("posted_date", "source_file")
     cond = is_plain_money("amount") & posted.isNotNull()
     if where is not None:
         cond = cond & where
-    return (detail_lines(raw, cond, cols)
+    return (detail_lines(raw, cond, _with_base(keep))
             .withColumn("value", money("amount"))
             .withColumn("posted", date_in_file_format("posted_date", "source_file"))
             .withColumn("month", month_of("posted")))
@@ -155,7 +165,7 @@ def reconcile_settlements(raw: DataFrame) -> DataFrame:
 
 def posted_date_bounds(raw: DataFrame) -> DataFrame:
     """Earliest and latest valid posted date per account, with line counts."""
-    lines = (detail_lines(raw)
+    lines = (detail_lines(raw, cols=["source_file", "line_no", "posted_date"])
              .select(account_of("source_file").alias("account"),
                      date_in_file_format("posted_date", "source_file").alias("posted"))
              .filter(F.col("account").isNotNull()))
@@ -187,7 +197,8 @@ def line_failure() -> Column:
 
 def quarantine_bad_lines(raw: DataFrame) -> DataFrame:
     """Detail lines failing validation, with the first failing check."""
-    return (detail_lines(raw, line_failure().isNotNull())
+    cols = ["source_file", "line_no", "settlement_id", "amount", "quantity_purchased", "posted_date"]
+    return (detail_lines(raw, line_failure().isNotNull(), cols)
             .select("source_file", "line_no", "settlement_id",
                     line_failure().alias("reason"),
                     F.col("amount").alias("raw_amount"),

@@ -32,7 +32,7 @@ def late_posted_lines(raw: DataFrame) -> DataFrame:
                       day_in_file_format("settlement_start_date", "source_file").alias("start_date"))
               .filter(F.col("start_date").isNotNull())
               .groupBy("settlement_id").agg(F.min("start_date").alias("start_date")))
-    lines = file_lines(raw).select("settlement_id", "posted", "month", "value")
+    lines = file_lines(raw, keep=("settlement_id",)).select("settlement_id", "posted", "month", "value")
     # One start date per settlement: shipped to the tasks, so a settlement
     # holding a large share of the lines never meets them in one task.
     late = lines.join(broadcast_if_small(starts), "settlement_id").filter(F.col("posted") < F.col("start_date"))
@@ -60,7 +60,8 @@ def ledger_quality_report(raw: DataFrame) -> DataFrame:
     per_file = (raw.groupBy("source_file")
                 .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("line_no").alias("distinct_lines"),
                      F.max(is_control().cast("int")).alias("ctl")))
-    d = detail_lines(raw)
+    d = detail_lines(raw, cols=["source_file", "line_no", "transaction_type", "amount", "posted_date",
+                                "sku", "shipment_id"])
     posted = date_in_file_format("posted_date", "source_file")
     is_order = F.col("transaction_type") == "Order"
     checks = (d.groupBy("source_file")
@@ -97,7 +98,7 @@ def cross_marketplace_lines(raw: DataFrame) -> DataFrame:
     """Per account and month, lines of another marketplace (null included)."""
     acct = account_of("source_file")
     own = F.when(acct == "US", F.lit("Amazon.com")).when(acct == "CA", F.lit("Amazon.ca"))
-    lines = (file_lines(raw).withColumn("account", acct)
+    lines = (file_lines(raw, keep=("marketplace_name", "order_id")).withColumn("account", acct)
              .filter(F.col("account").isNotNull()
                      & (F.col("marketplace_name").isNull() | (F.col("marketplace_name") != own))))
     return (lines.groupBy("account", "month", "marketplace_name")
@@ -107,7 +108,8 @@ def cross_marketplace_lines(raw: DataFrame) -> DataFrame:
 
 def refunds_without_order(raw: DataFrame) -> DataFrame:
     """Refunded orders that never appear as a settled order line."""
-    d = detail_lines(raw, F.col("order_id").isNotNull() & F.col("transaction_type").isin("Order", "Refund"))
+    d = detail_lines(raw, F.col("order_id").isNotNull() & F.col("transaction_type").isin("Order", "Refund"),
+                     cols=["source_file", "line_no", "transaction_type", "order_id", "amount"])
     ordered = d.filter(F.col("transaction_type") == "Order").select("order_id").distinct()
     refunds = d.filter(F.col("transaction_type") == "Refund")
     return (refunds.join(ordered, "order_id", "left_anti").groupBy("order_id")
@@ -119,7 +121,8 @@ def order_lifecycle(raw: DataFrame) -> DataFrame:
     """Per order: first order and refund dates, days between, net amount
     over all its lines and number of settlements."""
     posted = date_in_file_format("posted_date", "source_file")
-    d = (detail_lines(raw, F.col("order_id").isNotNull() & posted.isNotNull())
+    cols = ["source_file", "line_no", "order_id", "transaction_type", "settlement_id", "posted_date", "amount"]
+    d = (detail_lines(raw, F.col("order_id").isNotNull() & posted.isNotNull(), cols)
          .select("order_id", "transaction_type", "settlement_id",
                  date_in_file_format("posted_date", "source_file").alias("posted"),
                  money("amount").alias("value")))

@@ -21,7 +21,8 @@ def summary_cells(raw: DataFrame, prof: Profile | str = "US", rng: DateRange = A
                   by: tuple[str, ...] = ()) -> DataFrame:
     """Amount per month, amount type and transaction type (the summary's
     cells, without margins), optionally also split by ``by`` columns."""
-    lines = profile_lines(raw, prof, rng, where=F.col("amount_type").isNotNull())
+    lines = profile_lines(raw, prof, rng, where=F.col("amount_type").isNotNull(),
+                          keep=(*by, "amount_type", "transaction_type"))
     return (lines.groupBy(*by, "month", "amount_type", "transaction_type")
             .agg(money_sum("value").alias("amount")))
 
@@ -45,7 +46,8 @@ def with_margins(cells: DataFrame, value: str = "amount") -> DataFrame:
 def monthly_summary(raw: DataFrame, prof: Profile | str = "US", rng: DateRange = ALL_DATES) -> DataFrame:
     """Per month, amount by amount type × transaction type, with margins,
     over all marketplaces."""
-    lines = profile_lines(raw, prof, rng, where=F.col("amount_type").isNotNull())
+    lines = profile_lines(raw, prof, rng, where=F.col("amount_type").isNotNull(),
+                          keep=("amount_type", "transaction_type"))
     return with_margins(lines, "value")
 
 
@@ -66,7 +68,8 @@ def monthly_summary_wide(summary: DataFrame) -> DataFrame:
 
 def settlement_summary(raw: DataFrame) -> DataFrame:
     """Per settlement, amount and line count by transaction and amount type."""
-    lines = detail_lines(raw).select("settlement_id", "transaction_type", "amount_type",
+    cols = ["source_file", "line_no", "settlement_id", "transaction_type", "amount_type", "amount"]
+    lines = detail_lines(raw, cols=cols).select("settlement_id", "transaction_type", "amount_type",
                                      money("amount").alias("value")).filter(F.col("value").isNotNull())
     return (lines.groupBy("settlement_id", "transaction_type", "amount_type")
             .agg(money_sum("value").alias("amount"), F.count(F.lit(1)).alias("lines")))
@@ -75,7 +78,7 @@ def settlement_summary(raw: DataFrame) -> DataFrame:
 def marketplace_month_totals(raw: DataFrame, prof: Profile | str = "US",
                              rng: DateRange = ALL_DATES) -> DataFrame:
     """Per month and marketplace: total amount, distinct orders, lines."""
-    lines = profile_lines(raw, prof, rng)
+    lines = profile_lines(raw, prof, rng, keep=("marketplace_name", "transaction_type", "order_id"))
     order_id = F.when(F.col("transaction_type") == "Order", F.col("order_id"))
     return (lines.groupBy("month", "marketplace_name")
             .agg(money_sum("value").alias("amount"), F.countDistinct(order_id).alias("orders"),
@@ -83,7 +86,8 @@ def marketplace_month_totals(raw: DataFrame, prof: Profile | str = "US",
 
 
 def _by_description(raw: DataFrame, prof, rng, amount_type: str, measure: str) -> DataFrame:
-    lines = profile_lines(raw, prof, rng, where=F.col("amount_type") == amount_type)
+    lines = profile_lines(raw, prof, rng, where=F.col("amount_type") == amount_type,
+                          keep=("marketplace_name", "amount_description", "transaction_type"))
     return (lines.groupBy("month", "marketplace_name", "amount_description", "transaction_type")
             .agg(money_sum("value").alias(measure), F.count(F.lit(1)).alias("lines")))
 
@@ -101,7 +105,8 @@ def withheld_tax_by_month(raw: DataFrame, prof: Profile | str = "US", rng: DateR
 def other_transactions_by_month(raw: DataFrame, prof: Profile | str = "US",
                                 rng: DateRange = ALL_DATES) -> DataFrame:
     """Per month, money of transactions other than orders and refunds."""
-    lines = profile_lines(raw, prof, rng, where=~F.col("transaction_type").isin("Order", "Refund"))
+    lines = profile_lines(raw, prof, rng, where=~F.col("transaction_type").isin("Order", "Refund"),
+                          keep=("transaction_type", "amount_type", "amount_description"))
     return (lines.groupBy("month", "transaction_type", "amount_type", "amount_description")
             .agg(money_sum("value").alias("amount"), F.count(F.lit(1)).alias("lines")))
 
@@ -111,7 +116,8 @@ def component_totals_by_month(raw: DataFrame, prof: Profile | str = "US",
     """Per month, marketplace and transaction type, totals per money component."""
     where = (F.col("transaction_type").isin("Order", "Refund") & F.col("amount_type").isNotNull()
              & F.col("amount_description").isNotNull())
-    lines = profile_lines(raw, prof, rng, where=where).withColumn(
+    keep = ("marketplace_name", "transaction_type", "amount_type", "amount_description")
+    lines = profile_lines(raw, prof, rng, where=where, keep=keep).withColumn(
         "component", component("amount_description", "amount_type"))
     return (lines.groupBy("month", "marketplace_name", "transaction_type", "component")
             .agg(money_sum("value").alias("amount"), F.count(F.lit(1)).alias("lines")))

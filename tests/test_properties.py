@@ -27,7 +27,8 @@ def test_approx_distinct_orders_within_bounds(spark, root):
     raw = open_tables(spark, root).settlement_lines
     approx = {(r.month, r.marketplace_name): r.approx_orders
               for r in analytics.approx_distinct_orders_by_month(raw).collect()}
-    lines = ledger.file_lines(raw, (F.col("transaction_type") == "Order") & F.col("order_id").isNotNull())
+    lines = ledger.file_lines(raw, (F.col("transaction_type") == "Order") & F.col("order_id").isNotNull(),
+                              keep=("marketplace_name", "order_id"))
     exact = {(r.month, r.marketplace_name): r.n for r in
              lines.groupBy("month", "marketplace_name").agg(F.countDistinct("order_id").alias("n")).collect()}
     assert approx.keys() == exact.keys()
@@ -56,7 +57,7 @@ def test_approx_quantiles_within_rank_bounds(spark, root):
 
 def test_heavy_hitters_complete_and_exact(spark, root):
     raw = open_tables(spark, root).settlement_lines
-    lines = ledger.file_lines(raw, (F.col("transaction_type") == "Order") & F.col("sku").isNotNull())
+    lines = ledger.file_lines(raw, (F.col("transaction_type") == "Order") & F.col("sku").isNotNull(), keep=("sku",))
     counts = {(r.month, r.sku): r.n for r in lines.groupBy("month", "sku").agg(F.count("*").alias("n")).collect()}
     totals = defaultdict(int)
     for (m, _), n in counts.items():
