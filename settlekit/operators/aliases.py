@@ -9,7 +9,8 @@ from pyspark.sql.window import Window
 from settlekit.functions.joins import broadcast_if_small
 from settlekit.functions.money import money_sum
 from settlekit.functions.text import strip
-from settlekit.session import cut_lineage
+from settlekit.operators.components import connected_components
+from settlekit.session import stored
 
 
 def alias_pairs(sku_map: DataFrame) -> DataFrame:
@@ -19,29 +20,14 @@ def alias_pairs(sku_map: DataFrame) -> DataFrame:
             .filter((F.col("a") != "") & (F.col("b") != "")))
 
 
-def sku_alias_groups(sku_map: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of the alias graph by min-label propagation.
-
-    Nodes are the SKUs on either side of a link. Every node starts labelled
-    with itself; each round a node takes the least label among itself and
-    its neighbours, until no label changes. Labels are checkpointed each
-    round so the plan does not grow with the graph's diameter."""
+def sku_alias_groups(sku_map: DataFrame) -> DataFrame:
+    """Alias families: the SKUs on either side of a mapping row belong
+    together, and so do all that are linked through others. A family is named
+    by its least SKU."""
     pairs = alias_pairs(sku_map)
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = both.filter(F.col("a") != F.col("b")).distinct()
-    nodes = both.select(F.col("a").alias("node")).distinct()
-    labels = cut_lineage(nodes.withColumn("family", F.col("node")))
-    for _ in range(max_rounds):
-        lab = broadcast_if_small(labels.select(F.col("node").alias("b"), F.col("family").alias("nf")))
-        best = edges.join(lab, "b").groupBy("a").agg(F.min("nf").alias("nf"))
-        new = (labels.join(best.withColumnRenamed("a", "node"), "node", "left")
-               .select("node", F.least("family", F.coalesce("nf", "family")).alias("family"),
-                       (F.col("nf") < F.col("family")).alias("moved")))
-        new = cut_lineage(new)
-        changed = new.filter(F.col("moved")).limit(1).count()
-        labels = new.select("node", "family")
-        if changed == 0:
-            break
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    labels = stored(nodes.join(connected_components(pairs), "node", "left")
+                    .select("node", F.coalesce("root", "node").alias("family")), "alias-families")
     sizes = labels.groupBy("family").agg(F.count(F.lit(1)).alias("family_size"))
     return labels.join(sizes, "family").select("node", "family", "family_size")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from settlekit.session import cut_lineage
+from settlekit.session import stored
 
 
 def number_rows(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
@@ -17,7 +17,7 @@ def number_rows(df: DataFrame, order: list[str], name: str = "position") -> Data
     checkpointed, so both passes below see the same rows. Per-partition
     counts (one row per partition) give each partition's starting offset.
     No task ever holds more than its own partition."""
-    tagged = cut_lineage(df.orderBy(*order).select(
+    tagged = stored(df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

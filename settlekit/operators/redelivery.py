@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from settlekit.functions.text import money
 from settlekit.functions.joins import broadcast_if_small
 from settlekit.operators.ledger import detail_lines
-from settlekit.session import cut_lineage
+from settlekit.session import stored
 from settlekit.sources.writers import write_table
 
 MERGED_COLUMNS = ["source_file", "line_no", "settlement_id", "transaction_type", "order_id", "sku", "amount"]
@@ -39,8 +39,8 @@ def merge_arrivals(spark: SparkSession, raw: DataFrame, arrivals: DataFrame, roo
     applied = _read_if_present(spark, log_path)
     if applied is not None:
         pending = pending.join(applied.select("arrival_id"), "arrival_id", "left_anti")
-    pending = cut_lineage(pending)
-    latest = cut_lineage(pending.groupBy("source_file").agg(
+    pending = stored(pending)
+    latest = stored(pending.groupBy("source_file").agg(
         F.max_by("arrival_id", "received_at").alias("arrival_id"), F.max("received_at").alias("received_at")))
     if latest.limit(1).count() == 0:
         return {"ledger": ledger_path, "applied": log_path}

@@ -1,7 +1,8 @@
-"""Spark session settings and a lineage-cutting helper for iterative jobs."""
+"""Spark session settings and the folder for intermediate tables."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -32,27 +33,33 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "set
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``. Only a
-    session that has none (a local test run) gets a fresh private folder."""
+    """The shared folder named by ``spark.checkpoint.dir``. A local session
+    without one gets a fresh private folder; a cluster must name one, as its
+    executors could not see a folder of the driver's machine."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or tempfile.mkdtemp(prefix="settlekit-ckpt-")
+    target = spark.conf.get("spark.checkpoint.dir", None)
+    if not target:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        target = tempfile.mkdtemp(prefix="settlekit-ckpt-")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's output tables, under the shared checkpoint
-    folder so that every executor can reach it."""
+    """A new folder for one run's intermediate tables, under the shared
+    checkpoint folder so that every executor can reach it."""
     base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/runs/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so an iterative
-    job's plan stays short and survives the loss of executors."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """``df`` computed once, written as Parquet to a new run folder and read
+    back. The plan that follows stays short, and after the loss of an
+    executor the table is read again instead of computed again."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from settlekit.functions.joins import broadcast_if_small
-from settlekit.session import cut_lineage
+from settlekit.session import stored
 from settlekit.sources.tables import REPORT_COLUMNS, MissingColumns
 
 
 def _number_rows_in_files(df: DataFrame, name: str) -> DataFrame:
     """Add ``source_file`` and a 1-based ``name`` counting rows in file order."""
-    tagged = cut_lineage(df.select(
+    tagged = stored(df.select(
         "*", F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid")))
@@ -60,7 +60,7 @@ def read_settlement_files(spark: SparkSession, paths: str | list[str]) -> DataFr
     numbered = _number_rows_in_files(cells, "_row")
     row = F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)])
     names = F.transform(row, lambda c: F.regexp_replace(F.trim(c), "-", "_"))
-    headers = cut_lineage(numbered.filter(F.col("_row") == 1).select("source_file", names.alias("_header")))
+    headers = stored(numbered.filter(F.col("_row") == 1).select("source_file", names.alias("_header")))
     missing = (headers.select("source_file", F.array_except(F.array(*[F.lit(c) for c in REPORT_COLUMNS]),
                                                             "_header").alias("missing"))
                .filter(F.size("missing") > 0).limit(5).collect())

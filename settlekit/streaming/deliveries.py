@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.session import cut_lineage
+from settlekit.session import stored
 from settlekit.sources.tables import RAW_LINE_SCHEMA
 from settlekit.sources.writers import write_table
 
@@ -72,7 +72,7 @@ class LineStore:
         stored = read_table(spark, self.path)
         if stored is not None:
             merged = merged.unionByName(stored.filter(F.col("source_file").isin(files)).select(*cols))
-        return cut_lineage(merged.distinct()), files
+        return stored(merged.distinct()), files
 
     def replace(self, content: DataFrame) -> None:
         write_table(content, self.path, ("source_file",))
