@@ -66,3 +66,10 @@ def ranges(rows: DataFrame, key: str, weight: Column | None = None) -> Ranges:
     found.sort(key=lambda r: r["first"])
     weights = np.array([r["weight"] for r in found], dtype=np.int64)
     return Ranges(np.array([r["first"] for r in found], dtype=np.int64), np.cumsum(weights) - weights)
+
+
+def about(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """All rows, or if there are more than ``n``, about ``n`` of them, picked
+    by a hash of ``key`` and so the same ones each time."""
+    share = min(1.0, n / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))
