@@ -12,7 +12,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Bounds of what one Python worker remembers.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 400_000
 MAX_WORD_BYTES = 64
 
 
@@ -30,9 +30,8 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]  # a mark after a letter starts a token of its own
-        else:
-            ids = self.encode(word.decode())
+            return self[word[:-1]] + self[word[-1:]]  # a mark after a letter starts a token of its own
+        ids = self.encode(word.decode())
         if len(word) <= MAX_WORD_BYTES:
             if len(self) >= MAX_WORDS:
                 self.clear()
