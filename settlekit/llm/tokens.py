@@ -22,6 +22,7 @@ class WordIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.specials = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
@@ -31,7 +32,10 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
             return self[word[:-1]] + self[word[-1:]]  # a mark after a letter starts a token of its own
-        ids = self.encode(word.decode())
+        if word.isalpha():  # A to Z alone: one token of the vocabulary's merges, nothing to normalise or split
+            ids = np.array([t.id for t in self.merges.tokenize(word.decode())], self.dtype).tobytes()
+        else:
+            ids = self.encode(word.decode())
         if len(word) <= MAX_WORD_BYTES:
             if len(self) >= MAX_WORDS:
                 self.clear()
