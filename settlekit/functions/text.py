@@ -66,10 +66,11 @@ def whole_number(c: str | Column) -> Column:
 
 
 def account_of(source_file: str | Column) -> Column:
-    """Account of a delivered file from the folder holding it: ``US`` for a
-    ``us`` folder, ``CA`` for a ``ca`` folder, else null."""
-    folder = F.substring_index(F.substring_index(col_of(source_file), "/", -2), "/", 1)
-    return F.when(folder == "us", F.lit("US")).when(folder == "ca", F.lit("CA"))
+    """Account of a delivered file from the folders above it: ``US`` below a
+    ``us`` folder, ``CA`` below a ``ca`` folder, else null. The nearer counts."""
+    path = F.concat(F.lit("/"), col_of(source_file))
+    below = [F.length(F.substring_index(path, f"/{folder}/", -1)) for folder in ("us", "ca")]
+    return F.when(below[0] < below[1], F.lit("US")).when(below[1] < below[0], F.lit("CA"))
 
 
 def component(description: str | Column, amount_type: str | Column) -> Column:

@@ -15,7 +15,9 @@ from pyspark.sql.window import Window
 from settlekit.functions.joins import lookup
 from settlekit.functions.money import money_sum, ratio_or_null, unit_rate
 from settlekit.functions.text import COST, MONEY, strip
+from settlekit.operators.ordering import number_rows
 from settlekit.profiles import Profile, profile as as_profile
+from settlekit.session import stored
 
 TOTAL_COST = "decimal(38,8)"
 IMPORT_COLUMNS = ["month", "master_sku", "is_shipping", "total_qty", "total_amount", "product_rate",
@@ -62,7 +64,7 @@ def order_import(details: DataFrame, costs: DataFrame, prof: Profile | str) -> D
     per month (and tax code) whose net shipping is not 0. The details are
     aggregated once; product and shipping rows both come from that result."""
     prof = as_profile(prof)
-    groups = rollup_groups(details, prof.by_tax_code)
+    groups = stored(rollup_groups(details, prof.by_tax_code), "import-groups")
     keys = ["month", "master_sku"] + (["tax_code"] if prof.by_tax_code else [])
     products = groups.filter(F.col("master_sku").isNotNull())
     cost_dim = costs.select("master_sku", "product_cost")
@@ -82,10 +84,10 @@ def order_import(details: DataFrame, costs: DataFrame, prof: Profile | str) -> D
 
 
 def order_import_rows(imports: DataFrame) -> DataFrame:
-    """Import rows in sheet order: by month, product rows before the
+    """Import rows numbered in sheet order: by month, product rows before the
     shipping rows, then by master SKU and tax code."""
     keys = [c for c in ("master_sku", "tax_code") if c in imports.columns]
-    return imports.orderBy("month", "is_shipping", *keys)
+    return number_rows(imports, ["month", "is_shipping", *keys])
 
 
 def import_rows_without_cost(imports: DataFrame) -> DataFrame:
@@ -122,7 +124,7 @@ def top_master_skus_by_month(imports: DataFrame, k: int = 10) -> DataFrame:
 def month_over_month_by_master_sku(imports: DataFrame) -> DataFrame:
     """Per master SKU and month: amount, the previous calendar month's
     amount (null when it has no row there) and the change."""
-    sales = product_sales(imports).select("month", "master_sku", "total_amount")
+    sales = stored(product_sales(imports).select("month", "master_sku", "total_amount"), "sales")
     prev = sales.select(
         F.date_format(F.add_months(F.to_date(F.col("month"), "yyyyMM"), 1), "yyyyMM").alias("month"),
         "master_sku", F.col("total_amount").alias("prev_amount"))

@@ -2,9 +2,9 @@
 
 ``typed_ledger`` is the clean table every report can start from: one row
 per valid detail line, amounts as decimals, dates parsed in the file's own
-format. ``ingest`` writes it partitioned by month and file, together with
-the control rows and the quarantined lines; rewriting a re-delivered file
-replaces exactly that file's partitions, so ingesting twice changes nothing.
+format. ``ingest`` writes it partitioned by month, together with the control
+rows and the quarantined lines; a re-delivered file replaces all that it had
+before, so ingesting twice changes nothing.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from settlekit.functions.dates import date_in_file_format, month_of
 from settlekit.functions.text import money, whole_number
 from settlekit.operators.ledger import LINE_COLUMNS, detail_lines, line_failure, quarantine_bad_lines, settlement_control_rows
 from settlekit.sources.tables import LEDGER_COLUMNS, require_columns
-from settlekit.sources.writers import write_table
+from settlekit.sources.writers import read_files, write_files
 
 LEDGER_TABLE_COLUMNS = ["source_file", "line_no", "settlement_id", "transaction_type", "order_id",
                         "shipment_id", "sku", "marketplace_name", "amount_type", "amount_description",
@@ -38,17 +38,18 @@ def typed_ledger(raw: DataFrame) -> DataFrame:
 
 
 def ingest(raw: DataFrame, root: str) -> dict[str, str]:
-    """Write ``ledger`` (by month and file), ``control`` and ``quarantine``
-    tables under ``root``; returns their paths."""
+    """Write ``ledger`` (by month), ``control`` and ``quarantine`` tables under
+    ``root``; returns their paths. ``raw`` holds whole files, each of which
+    replaces its earlier delivery in all three."""
     paths = {name: os.path.join(root, name) for name in ("ledger", "control", "quarantine")}
-    write_table(typed_ledger(raw), paths["ledger"], ("month", "source_file"))
-    write_table(settlement_control_rows(raw), paths["control"], ("source_file",))
-    write_table(quarantine_bad_lines(raw), paths["quarantine"], ("source_file",))
+    write_files(typed_ledger(raw), raw, paths["ledger"], ("month",))
+    write_files(settlement_control_rows(raw), raw, paths["control"])
+    write_files(quarantine_bad_lines(raw), raw, paths["quarantine"])
     return paths
 
 
 def read_ledger(spark, path: str) -> DataFrame:
     """The ledger table as written by ``ingest``, columns in ledger order.
     Partition values are read back as text, as written."""
-    df = spark.read.option("basePath", path).parquet(path)
+    df = read_files(spark, path)
     return df.withColumn("month", F.col("month").cast("string")).select(*LEDGER_TABLE_COLUMNS)

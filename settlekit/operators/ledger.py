@@ -58,8 +58,9 @@ def detail_lines(raw: DataFrame, where: Column | None = None,
     return distinct_lines(raw.filter(cond).select(*(cols or LINE_COLUMNS)))
 
 
-def control_lines(raw: DataFrame) -> DataFrame:
-    return distinct_lines(raw.filter(is_control()))
+def control_lines(raw: DataFrame, *cols: str) -> DataFrame:
+    """Distinct control rows with their file, line number and ``cols``."""
+    return distinct_lines(raw.filter(is_control()).select("source_file", "line_no", *cols))
 
 
 def in_range(date_col: Column, rng: DateRange) -> Column:
@@ -114,7 +115,8 @@ def file_lines(raw: DataFrame, where: Column | None = None, keep: tuple[str, ...
 def settlement_control_rows(raw: DataFrame) -> DataFrame:
     """One row per settlement file with a control row: its period and deposit
     as UTC timestamps, stated total, currency and count of detail lines."""
-    control = (control_lines(raw)
+    control = (control_lines(raw, "settlement_id", "settlement_start_date", "settlement_end_date", "deposit_date",
+                             "total_amount", "currency")
                .select("source_file", "settlement_id",
                        time_in_file_format("settlement_start_date", "source_file").alias("start_time"),
                        time_in_file_format("settlement_end_date", "source_file").alias("end_time"),
@@ -138,7 +140,7 @@ def reconcile_parts(raw: DataFrame) -> DataFrame:
              .groupBy("source_file", "settlement_id")
              .agg(F.coalesce(F.sum("value"), F.lit(0)).cast(MONEY).alias("line_total"),
                   F.count(F.when(F.col("value").isNull(), 1)).alias("skipped_lines")))
-    control = (control_lines(raw)
+    control = (control_lines(raw, "settlement_id", "total_amount")
                .groupBy("source_file", "settlement_id")
                .agg(F.sum(F.col("total_amount").try_cast(MONEY)).cast(MONEY).alias("control_total")))
     return lines.join(control, ["source_file", "settlement_id"], "full")
@@ -178,7 +180,7 @@ def posted_date_bounds(raw: DataFrame) -> DataFrame:
 
 def deposit_totals(raw: DataFrame) -> DataFrame:
     """Stated deposits per deposit date and currency, from the control rows."""
-    control = control_lines(raw).select(
+    control = control_lines(raw, "deposit_date", "currency", "settlement_id", "total_amount").select(
         day_in_file_format("deposit_date", "source_file").alias("deposit_date"),
         "currency", "settlement_id", F.col("total_amount").try_cast(MONEY).alias("total"))
     return (control.groupBy("deposit_date", "currency")

@@ -17,6 +17,8 @@ one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -261,8 +263,8 @@ def flat_rate_tax_estimate(raw: DataFrame, product_rate: str = "0.1",
         "source_file", "line_no", "order_id", "shipment_id", "sku", "amount_type", "amount_description",
         "amount"))
     amt = F.coalesce(money("amount"), F.lit(0).cast(MONEY))
-    prate = F.lit(product_rate).cast("decimal(3,2)")
-    srate = F.lit(shipping_rate).cast("decimal(3,2)")
+    prate = F.lit(Decimal(product_rate))
+    srate = F.lit(Decimal(shipping_rate))
     out = lines.select("source_file", "line_no", "order_id", "shipment_id", "sku",
                        component("amount_description", "amount_type").alias("component"),
                        amt.alias("line_amount"))

@@ -27,7 +27,7 @@ def repeated_line_report(raw: DataFrame) -> DataFrame:
 
 def late_posted_lines(raw: DataFrame) -> DataFrame:
     """Per settlement and month, lines posted before the settlement began."""
-    starts = (control_lines(raw)
+    starts = (control_lines(raw, "settlement_id", "settlement_start_date")
               .select("settlement_id",
                       day_in_file_format("settlement_start_date", "source_file").alias("start_date"))
               .filter(F.col("start_date").isNotNull())
@@ -46,7 +46,7 @@ def file_arrival_lag(raw: DataFrame, arrivals: DataFrame) -> DataFrame:
     firsts = (arrivals.groupBy("source_file")
               .agg(F.min("received_at").alias("first_received"), F.count(F.lit(1)).alias("deliveries"),
                    F.min("settlement_id").alias("settlement_id")))
-    deposits = (control_lines(raw)
+    deposits = (control_lines(raw, "settlement_id", "deposit_date")
                 .select("source_file", time_in_file_format("deposit_date", "source_file").alias("deposit_time"))
                 .groupBy("source_file").agg(F.min("deposit_time").alias("deposit_time")))
     j = firsts.join(deposits, "source_file", "left")

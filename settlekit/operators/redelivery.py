@@ -1,8 +1,7 @@
 """Upsert of re-delivered settlement files into a ledger keyed by line.
 
-The ledger table is partitioned by file, so merging a delivery, which
-updates the file's matching lines, inserts its new lines and deletes the
-lines it no longer has, is a replacement of that file's partition. An
+Merging a delivery updates the file's matching lines, inserts its new lines
+and deletes the lines it no longer has, so it replaces the file's rows. An
 applied-arrivals log records which arrival each file reflects; arrivals
 already in the log are skipped, so applying the log again changes nothing.
 """
@@ -12,31 +11,23 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from settlekit.functions.text import money
 from settlekit.functions.joins import broadcast_if_small
 from settlekit.operators.ledger import detail_lines
 from settlekit.session import stored
-from settlekit.sources.writers import write_table
+from settlekit.sources.writers import read_files, read_if_present, write_files
 
 MERGED_COLUMNS = ["source_file", "line_no", "settlement_id", "transaction_type", "order_id", "sku", "amount"]
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def merge_arrivals(spark: SparkSession, raw: DataFrame, arrivals: DataFrame, root: str) -> dict[str, str]:
     """Apply pending arrivals (in ``received_at`` order, the latest per file
     winning) to ``root/ledger`` and record them in ``root/applied``."""
     ledger_path, log_path = os.path.join(root, "ledger"), os.path.join(root, "applied")
     pending = arrivals.select("arrival_id", "source_file", "received_at")
-    applied = _read_if_present(spark, log_path)
+    applied = read_if_present(spark, log_path)
     if applied is not None:
         pending = pending.join(applied.select("arrival_id"), "arrival_id", "left_anti")
     pending = stored(pending)
@@ -48,10 +39,10 @@ def merge_arrivals(spark: SparkSession, raw: DataFrame, arrivals: DataFrame, roo
     lines = (detail_lines(raw).join(files, "source_file", "left_semi")
              .select("source_file", "line_no", "settlement_id", "transaction_type", "order_id", "sku",
                      money("amount").alias("amount")))
-    write_table(lines, ledger_path, ("source_file",))
+    write_files(lines, latest, ledger_path)
     pending.write.mode("append").parquet(log_path)
     return {"ledger": ledger_path, "applied": log_path}
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*MERGED_COLUMNS)
+    return read_files(spark, path).select(*MERGED_COLUMNS)

@@ -13,6 +13,7 @@ from settlekit.functions.money import money_sum
 from settlekit.functions.text import component, money
 from settlekit.operators.ledger import detail_lines, profile_lines
 from settlekit.profiles import ALL_DATES, DateRange, Profile
+from settlekit.session import stored
 
 GRAND_TOTAL = "Grand Total"
 
@@ -57,6 +58,7 @@ def monthly_summary_wide(summary: DataFrame) -> DataFrame:
 
     Pivoting runs over the small long summary; the distinct transaction
     types (a short open list) become the columns."""
+    summary = stored(summary, "summary")
     types = sorted(r[0] for r in summary.filter(F.col("transaction_type") != GRAND_TOTAL)
                    .select("transaction_type").distinct().collect())
     wide = summary.groupBy("month", "amount_type").pivot("transaction_type", types + [GRAND_TOTAL]).agg(

@@ -19,6 +19,7 @@ from settlekit.operators import ingest, redelivery
 from settlekit.plans import reports
 from settlekit.profiles import ALL_DATES, DateRange, profile as as_profile
 from settlekit.session import run_folder
+from settlekit.sources.writers import write_table
 from settlekit.sources.tables import Tables, open_tables
 
 # ---------------------------------------------------------------- builders
@@ -220,12 +221,18 @@ def missing_qty_keys(spark: SparkSession, root: str) -> DataFrame:
     return orders.missing_qty_keys(open_tables(spark, root).settlement_lines, "US")
 
 
+def written_by_month(df: DataFrame, name: str) -> DataFrame:
+    """The report written to a new folder, one part per month, and read back."""
+    path = write_table(df.hint("rebalance", "month"), run_folder(df.sparkSession, name))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def us_order_details(spark: SparkSession, root: str) -> DataFrame:
-    return details_for(open_tables(spark, root), "US")
+    return written_by_month(details_for(open_tables(spark, root), "US"), "us-order-details")
 
 
 def ca_order_details(spark: SparkSession, root: str) -> DataFrame:
-    return details_for(open_tables(spark, root), "CA")
+    return written_by_month(details_for(open_tables(spark, root), "CA"), "ca-order-details")
 
 
 def full_shipping_tax_order_amounts(spark: SparkSession, root: str) -> DataFrame:
@@ -267,11 +274,25 @@ def order_report_rows_ca(spark: SparkSession, root: str) -> DataFrame:
 
 
 def us_order_import(spark: SparkSession, root: str) -> DataFrame:
-    return import_for(open_tables(spark, root), "US")
+    return written_by_month(import_for(open_tables(spark, root), "US"), "us-order-import")
 
 
 def ca_order_import(spark: SparkSession, root: str) -> DataFrame:
-    return import_for(open_tables(spark, root), "CA")
+    return written_by_month(import_for(open_tables(spark, root), "CA"), "ca-order-import")
+
+
+def import_report_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The import of both accounts in report order, shipping rows last in
+    each month."""
+    t, parts = open_tables(spark, root), []
+    for prof in ("US", "CA"):
+        rows = import_for(t, prof)
+        if "tax_code" not in rows.columns:
+            rows = rows.withColumn("tax_code", F.lit(""))
+        parts.append(imports.order_import_rows(rows).withColumn("profile", F.lit(prof)))
+    return parts[0].unionByName(parts[1]).select(
+        "profile", "position", "month", "master_sku", "tax_code", "is_shipping", "total_qty", "total_amount",
+        "product_rate", "product_cost", "total_cost")
 
 
 def sku_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.operators import dimensions, imports, orders, summaries, tax
+from settlekit.session import stored
 from settlekit.profiles import ALL_DATES, DateRange, profile as as_profile
 from settlekit.sources.tables import Tables
 from settlekit.sources.writers import write_reports
@@ -36,18 +37,19 @@ def build_reports(t: Tables, prof="US", rng: DateRange = ALL_DATES) -> dict[str,
     raw = t.settlement_lines
     mapping = dimensions.sku_mapping(t.sku_map)
     juris = tax.order_jurisdictions(t.tax_report) if prof.by_tax_code else None
-    details = orders.order_details(raw, mapping, prof, rng, juris)
+    details = stored(orders.order_details(raw, mapping, prof, rng, juris), "order-details")
     costs = dimensions.product_costs(mapping, dimensions.cost_lookup(t.landed_costs),
                                      dimensions.cost_lookup(t.fallback_costs), prof)
     reports = {
         "summary": summaries.monthly_summary(raw, prof, rng),
         "qty": orders.order_quantities(raw, prof, rng),
-        "order": orders.order_amounts(raw, prof, rng),
+        "order": details.select(*orders.LINE_KEY, *orders.AMOUNT_COLUMNS),
         "order_details": details,
         "order_import": imports.order_import(details, costs, prof),
     }
     if prof.by_tax_code:
-        reports["tax_report_filter"] = tax.state_tax_rows(t.tax_report)
+        day = F.to_date(F.col("tax_calculation_date").try_cast("date"))
+        reports["tax_report_filter"] = tax.state_tax_rows(t.tax_report).withColumn("month", F.date_format(day, "yyyyMM"))
     return reports
 
 

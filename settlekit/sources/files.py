@@ -10,15 +10,13 @@ file, and no task ever sees more than its own split.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from settlekit.functions.joins import broadcast_if_small
 from settlekit.session import stored
-from settlekit.sources.tables import REPORT_COLUMNS, MissingColumns
+from settlekit.sources.tables import REPORT_COLUMNS, REQUIRED, MissingColumns, Tables, require_columns, snake_case
 
 
 def _number_rows_in_files(df: DataFrame, name: str) -> DataFrame:
@@ -38,8 +36,10 @@ def _number_rows_in_files(df: DataFrame, name: str) -> DataFrame:
             .withColumn(name, pos).drop("_block", "_mid", "_first", "_offset"))
 
 
-# Widest settlement file accepted; unused trailing columns read as null.
-MAX_COLUMNS = 96
+def _widest(spark: SparkSession, paths: str | list[str]) -> int:
+    """The most tab-separated cells that any line has."""
+    tabs = F.length("value") - F.length(F.replace("value", F.lit("\t")))
+    return (spark.read.text(paths).agg(F.max(tabs)).first()[0] or 0) + 1
 
 
 def read_settlement_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -54,11 +54,12 @@ def read_settlement_files(spark: SparkSession, paths: str | list[str]) -> DataFr
     kept in a small per-file table, and every report column is picked from
     the position its file's header gives it. A file missing a report column
     is an error."""
-    schema = ", ".join(f"_c{i} string" for i in range(MAX_COLUMNS))
+    width = _widest(spark, paths)
+    schema = ", ".join(f"_c{i} string" for i in range(width))
     cells = (spark.read.schema(schema).option("header", False).option("sep", "\t")
              .option("quote", '"').option("escape", '"').csv(paths))
     numbered = _number_rows_in_files(cells, "_row")
-    row = F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)])
+    row = F.array(*[F.col(f"_c{i}") for i in range(width)])
     names = F.transform(row, lambda c: F.regexp_replace(F.trim(c), "-", "_"))
     headers = stored(numbered.filter(F.col("_row") == 1).select("source_file", names.alias("_header")))
     missing = (headers.select("source_file", F.array_except(F.array(*[F.lit(c) for c in REPORT_COLUMNS]),
@@ -87,15 +88,21 @@ def read_tax_report_file(spark: SparkSession, paths: str | list[str]) -> DataFra
     into ``_``, compared ignoring case; ``order_id``, ``jurisdiction_level``
     and ``jurisdiction_name`` are required."""
     df = read_csv_export(spark, paths)
-    names = [re.sub(r"\s+", "_", c.strip()).lower() for c in df.columns]
-    df = df.toDF(*names)
-    for required in ("order_id", "jurisdiction_level", "jurisdiction_name"):
-        if required not in names:
-            raise MissingColumns(f"tax report lacks required column {required}")
-    return df
+    return require_columns(snake_case(df), REQUIRED["tax_report"], "tax report")
 
 
 def read_sheet(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """A mapping or cost sheet export with normalised (snake_case) headers."""
-    df = read_csv_export(spark, paths)
-    return df.toDF(*[re.sub(r"\s+", "_", c.strip()).lower() for c in df.columns])
+    return snake_case(read_csv_export(spark, paths))
+
+
+def open_files(spark: SparkSession, settlements: str | list[str], sku_map: str, landed_costs: str,
+               fallback_costs: str, tax_report: str | None = None) -> Tables:
+    """The input tables of a report run from delivered files: settlement
+    reports, the exported mapping and cost sheets and, for the Canadian
+    account, the tax report."""
+    read = {"settlement_lines": read_settlement_files(spark, settlements), "sku_map": read_sheet(spark, sku_map),
+            "landed_costs": read_sheet(spark, landed_costs), "fallback_costs": read_sheet(spark, fallback_costs)}
+    if tax_report:
+        read["tax_report"] = read_tax_report_file(spark, tax_report)
+    return Tables(spark, "", read)

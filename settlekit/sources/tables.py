@@ -8,6 +8,7 @@ malformed export fails at plan time rather than producing wrong numbers.
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,11 @@ class MissingColumns(ValueError):
     pass
 
 
+def snake_case(df: DataFrame) -> DataFrame:
+    """Headers of an exported sheet stripped, lowered, with ``_`` for spaces."""
+    return df.toDF(*[re.sub(r"\s+", "_", c.strip()).lower() for c in df.columns])
+
+
 def require_columns(df: DataFrame, columns, what: str) -> DataFrame:
     present = {c.lower() for c in df.columns}
     missing = [c for c in columns if c.lower() not in present]
@@ -65,6 +71,8 @@ class Tables:
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             df = self.spark.read.parquet(self.path(name))
+            if name == "tax_report":
+                df = snake_case(df)
             if name in REQUIRED:
                 require_columns(df, REQUIRED[name], name)
             sheet_cols = [c for c in df.columns if c != "row_no"]

@@ -8,8 +8,14 @@ untouched; running the same job twice gives the same folder.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from settlekit.functions.joins import broadcast_if_small
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("month",),
@@ -31,3 +37,42 @@ def write_reports(reports: dict[str, DataFrame], root: str, fmt: str = "parquet"
         parts = ("month",) if "month" in df.columns else ()
         out[name] = write_table(df, os.path.join(root, name), parts, fmt)
     return out
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet. Any
+    other failure is an error, so that a table which cannot be read is never
+    taken for an empty one."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def write_files(df: DataFrame, files: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Add the current content of delivered files to a table.
+
+    ``df`` holds all that the table should have of the files in ``files``
+    (source_file), which may be nothing. Rows are stored under a new delivery,
+    and only then does the table's log name it as the files' current one. A
+    file's earlier rows are thus replaced as a whole, and a write that fails
+    half-way changes nothing."""
+    delivery = f"d{uuid.uuid4().hex}"
+    rows = df.withColumn("delivery", F.lit(delivery))
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.mode("append").partitionBy("delivery", *partition_by).parquet(path)
+    (files.select("source_file").distinct().withColumn("delivery", F.lit(delivery))
+     .withColumn("applied_at", F.lit(time.time_ns())).write.mode("append").parquet(f"{path}-files"))
+    return path
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of every file's current delivery; None before the first."""
+    rows, log = read_if_present(spark, path), read_if_present(spark, f"{path}-files")
+    if rows is None or log is None:
+        return None
+    current = log.groupBy("source_file").agg(F.max_by("delivery", "applied_at").alias("delivery"))
+    return rows.join(broadcast_if_small(current), ["source_file", "delivery"], "left_semi").drop("delivery")

@@ -9,7 +9,7 @@ batch interrupted mid-way is run again with the same id and files.
 Every handler here is idempotent: it rebuilds the complete current content
 of the files a batch touches from a durable line store (earlier deliveries
 plus this one, each line once), recomputes its outputs for those files with
-the same functions as the batch jobs, and replaces their partitions. Running
+the same functions as the batch jobs, and replaces their rows. Running
 a batch twice therefore leaves every table as running it once, which makes
 the writes exactly-once under restarts and re-deliveries alike, and a late
 line simply restates the files and months it belongs to.
@@ -20,13 +20,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from settlekit.functions.joins import broadcast_if_small
 from settlekit.session import stored
 from settlekit.sources.tables import RAW_LINE_SCHEMA
-from settlekit.sources.writers import write_table
+from settlekit.sources.writers import read_files, write_files
 
 
 def delivery_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1) -> DataFrame:
@@ -49,38 +48,28 @@ def run_until_caught_up(spark: SparkSession, inbox: str, checkpoint: str,
     return query
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 class LineStore:
-    """Every line delivered so far, each ``(source_file, line_no)`` once, as
-    a Parquet table partitioned by file."""
+    """Every line delivered so far, each ``(source_file, line_no)`` once."""
 
     def __init__(self, path: str):
         self.path = path
 
-    def current(self, spark: SparkSession, batch: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The full current content of the files in ``batch`` (stored lines
-        plus the batch, each line once), materialised, and those files."""
-        files = [r[0] for r in batch.select("source_file").distinct().collect()]
+    def current(self, spark: SparkSession, batch: DataFrame) -> DataFrame:
+        """The full current content of the files in ``batch``: its lines, and
+        the stored ones that it does not bring again. A line delivered anew
+        replaces its earlier version."""
         cols = [c.split()[0] for c in RAW_LINE_SCHEMA.split(", ")]
-        merged = batch.select(*cols)
-        stored = read_table(spark, self.path)
-        if stored is not None:
-            merged = merged.unionByName(stored.filter(F.col("source_file").isin(files)).select(*cols))
-        return stored(merged.distinct()), files
+        lines = batch.select(*cols).distinct()
+        earlier = read_files(spark, self.path)
+        if earlier is not None:
+            files = broadcast_if_small(lines.select("source_file").distinct())
+            kept = earlier.select(*cols).join(files, "source_file", "left_semi").join(
+                lines.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
+            lines = lines.unionByName(kept)
+        return stored(lines, "delivered-lines")
 
     def replace(self, content: DataFrame) -> None:
-        write_table(content, self.path, ("source_file",))
-
-
-def replace_for_files(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Replace the partitions of ``path`` that ``df`` has rows for."""
-    write_table(df, path, partition_by)
+        write_files(content, content, self.path)
 
 
 def job_paths(root: str, *names: str) -> dict[str, str]:

@@ -11,14 +11,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from settlekit.sources.writers import read_files, write_files
 from settlekit.operators import dimensions, ingest, ledger, orders, summaries
-from settlekit.streaming.deliveries import LineStore, replace_for_files, run_until_caught_up
+from settlekit.streaming.deliveries import LineStore, run_until_caught_up
 
 
 def _paths(root: str) -> dict[str, str]:
-    names = ("lines", "ledger", "quarantine", "summary_parts", "summary", "reconcile_parts",
+    names = ("lines", "ledger", "quarantine", "summary_parts", "reconcile_parts",
              "details", "checkpoint")
     return {n: os.path.join(root, n) for n in names}
 
@@ -29,27 +29,22 @@ def ledger_load_handler(spark: SparkSession, root: str):
     store = LineStore(p["lines"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        content, _ = store.current(spark, batch)
-        replace_for_files(ingest.typed_ledger(content), p["ledger"], ("month", "source_file"))
-        replace_for_files(ledger.quarantine_bad_lines(content), p["quarantine"], ("source_file",))
+        content = store.current(spark, batch)
+        write_files(ingest.typed_ledger(content), content, p["ledger"], ("month",))
+        write_files(ledger.quarantine_bad_lines(content), content, p["quarantine"])
         store.replace(content)
     return handle
 
 
 def monthly_summary_handler(spark: SparkSession, root: str, prof="US"):
-    """Keep the US monthly summary current, restating the touched months."""
+    """Keep each file's part of the monthly summary current."""
     p = _paths(root)
     store = LineStore(p["lines"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        content, _ = store.current(spark, batch)
+        content = store.current(spark, batch)
         cells = summaries.summary_cells(content, prof, by=("source_file",))
-        replace_for_files(cells, p["summary_parts"], ("source_file",))
-        months = [r[0] for r in cells.select("month").distinct().collect()]
-        if months:
-            parts = (spark.read.parquet(p["summary_parts"]).withColumn("month", F.col("month").cast("string"))
-                     .filter(F.col("month").isin(months)))
-            replace_for_files(summaries.with_margins(parts), p["summary"], ("month",))
+        write_files(cells, content, p["summary_parts"])
         store.replace(content)
     return handle
 
@@ -60,8 +55,8 @@ def reconciliation_handler(spark: SparkSession, root: str):
     store = LineStore(p["lines"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        content, _ = store.current(spark, batch)
-        replace_for_files(ledger.reconcile_parts(content), p["reconcile_parts"], ("source_file",))
+        content = store.current(spark, batch)
+        write_files(ledger.reconcile_parts(content), content, p["reconcile_parts"])
         store.replace(content)
     return handle
 
@@ -73,8 +68,8 @@ def details_upsert_handler(spark: SparkSession, root: str, sku_map: DataFrame):
     mapping = dimensions.sku_mapping(sku_map)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        content, _ = store.current(spark, batch)
-        replace_for_files(orders.order_details(content, mapping, "US"), p["details"], ("source_file",))
+        content = store.current(spark, batch)
+        write_files(orders.order_details(content, mapping, "US"), content, p["details"])
         store.replace(content)
     return handle
 
@@ -88,21 +83,20 @@ def run_ledger_load(spark: SparkSession, inbox: str, root: str, files_per_batch:
 def run_monthly_summary(spark: SparkSession, inbox: str, root: str, files_per_batch: int = 1) -> DataFrame:
     run_until_caught_up(spark, inbox, _paths(root)["checkpoint"], monthly_summary_handler(spark, root),
                         files_per_batch)
-    summary = spark.read.parquet(_paths(root)["summary"])
-    return summary.select(F.col("month").cast("string").alias("month"), "amount_type", "transaction_type", "amount")
+    return summaries.with_margins(read_files(spark, _paths(root)["summary_parts"]))
 
 
 def run_reconciliation(spark: SparkSession, inbox: str, root: str, files_per_batch: int = 1) -> DataFrame:
     run_until_caught_up(spark, inbox, _paths(root)["checkpoint"], reconciliation_handler(spark, root),
                         files_per_batch)
-    return ledger.reconcile_from_parts(spark.read.parquet(_paths(root)["reconcile_parts"]))
+    return ledger.reconcile_from_parts(read_files(spark, _paths(root)["reconcile_parts"]))
 
 
 def run_details_upsert(spark: SparkSession, inbox: str, root: str, sku_map: DataFrame,
                        files_per_batch: int = 1) -> DataFrame:
     run_until_caught_up(spark, inbox, _paths(root)["checkpoint"], details_upsert_handler(spark, root, sku_map),
                         files_per_batch)
-    return spark.read.parquet(_paths(root)["details"]).select(
+    return read_files(spark, _paths(root)["details"]).select(
         "source_file", "month", "order_id", "shipment_id", "sku", "total_amount", "total_shipping",
         "qty", "master_sku")
 
