@@ -13,10 +13,20 @@ from pyspark.sql import functions as F
 # Stands for a missing doc_id while rows pass through Python, and sorts first.
 NO_ID = -(1 << 63)
 
+# Texts reach Python in batches of about this size, so that a worker's memory
+# does not follow their length.
+BATCH_BYTES = "8m"
+
+
+def bound_batches(rows: DataFrame) -> None:
+    """Bound the session's Arrow batches by size as well as by rows."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def texts(docs: DataFrame, *more: str) -> DataFrame:
     """doc_id, the text as UTF-8 bytes (null: empty) and the columns named in
     ``more``; every other column is left out."""
+    bound_batches(docs)
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
                        F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"), *more)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.functions.joins import join_counted
-from settlekit.llm.common import about
+from settlekit.llm.common import about, bound_batches
 from settlekit.session import stored
 
 SLOTS = 1 << 16
@@ -69,6 +69,7 @@ def learn(docs: DataFrame) -> Characters:
                 seen[lang] = seen.get(lang, 0) + np.bincount(trigrams(text), minlength=SLOTS)
         yield pd.DataFrame({"lang": list(seen), "counts": [c.astype("<i8").tobytes() for c in seen.values()]})
 
+    bound_batches(docs)
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     rows = about(known, "doc_id", EXAMPLES).select("lang", F.col("text").cast("binary").alias("text")).repartition(8)
     totals: dict[str, np.ndarray] = {}
@@ -101,6 +102,7 @@ def identify(rows: DataFrame, model: Characters) -> DataFrame:
     All but the id may be null; a null or empty text is judged by the rest,
     missing evidence counts for nothing, and repeated rows each get a result.
     """
+    bound_batches(rows)
     n, names = len(model.languages), F.array(*map(F.lit, model.languages))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

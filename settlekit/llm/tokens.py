@@ -12,7 +12,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Bounds of what one Python worker remembers.
-MAX_WORDS = 400_000
+MAX_WORDS = 300_000
 MAX_WORD_BYTES = 64
 
 
