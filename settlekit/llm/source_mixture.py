@@ -146,7 +146,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3
     parts = laid.where("size > 0").select("number", "at", "size", blocks)
     drawn = drawn_blocks(rows.sparkSession, sizes, wanted, shards or shuffle_partitions(rows))
     first = F.greatest(F.col("block") * BLOCK - F.col("at"), F.lit(0))
-    passages = drawn.join(parts, ["number", "block"]).select(
+    # Spark cannot tell how many blocks are drawn, so the join is named: both
+    # sides grow with the documents.
+    passages = drawn.hint("merge").join(parts, ["number", "block"]).select(
         "shard", F.xxhash64("number", "draw").alias("place"), "number", "at", first.alias("first"),
         (F.least((F.col("block") + 1) * BLOCK - F.col("at"), "size") - first).alias("words"))
     return Mixture(laid.join(F.broadcast(sources.select("number", "source_size", "target")), "number"), passages)
