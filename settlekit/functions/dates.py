@@ -63,6 +63,12 @@ def day_in_file_format(text: str | Column, source_file: str | Column) -> Column:
             .when(acct == "CA", F.try_to_date(day, CA_DAY)))
 
 
+def month_close(month: str | Column) -> Column:
+    """When a month given as ``yyyyMM`` closes: 00:00 UTC on the 6th of the next."""
+    after = F.add_months(F.to_date(col_of(month), "yyyyMM"), 1)
+    return F.make_timestamp(F.year(after), F.month(after), F.lit(6), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+
+
 def month_of(date_col: str | Column) -> Column:
     """Calendar month as ``yyyyMM`` text."""
     return F.date_format(col_of(date_col), "yyyyMM")

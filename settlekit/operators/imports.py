@@ -24,16 +24,16 @@ IMPORT_COLUMNS = ["month", "master_sku", "is_shipping", "total_qty", "total_amou
                   "product_cost", "total_cost"]
 
 
-def rollup_groups(details: DataFrame, by_tax_code: bool | None = None) -> DataFrame:
+def rollup_groups(details: DataFrame, by_tax_code: bool | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Units, amount, shipping and row count per month and master SKU (and
-    tax code, for details that carry one), unmapped SKUs kept as a null
-    group. ``tax_code`` is ``''`` when not grouped by it."""
+    tax code, for details that carry one, and the columns in ``by``), unmapped
+    SKUs kept as a null group. ``tax_code`` is ``''`` when not grouped by it."""
     has_code = "tax_code" in details.columns
     if by_tax_code is None:
         by_tax_code = has_code
     if by_tax_code and not has_code:
         details = details.withColumn("tax_code", F.lit(""))
-    keys = ["month", "master_sku"] + (["tax_code"] if by_tax_code else [])
+    keys = [*by, "month", "master_sku"] + (["tax_code"] if by_tax_code else [])
     grouped = (details.groupBy(*keys)
                .agg(F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("total_qty"),
                     money_sum("total_amount").alias("total_amount"),
@@ -49,23 +49,24 @@ def sku_rollup(details: DataFrame) -> DataFrame:
             .select("month", "master_sku", "tax_code", "total_qty", "total_amount", "lines"))
 
 
-def shipping_totals(groups: DataFrame, by_tax_code: bool) -> DataFrame:
-    """Net shipping per month (and tax code) over all detail rows, mapped or
-    not, keeping non-zero totals."""
-    keys = ["month", "tax_code"] if by_tax_code else ["month"]
+def shipping_totals(groups: DataFrame, by_tax_code: bool, by: tuple[str, ...] = ()) -> DataFrame:
+    """Net shipping per month (and tax code, and the columns in ``by``) over
+    all detail rows, mapped or not, keeping non-zero totals."""
+    keys = [*by, "month", "tax_code"] if by_tax_code else [*by, "month"]
     return (groups.groupBy(*keys)
             .agg(money_sum("total_shipping").alias("total_shipping"), F.sum("lines").alias("lines"))
             .filter(F.col("total_shipping") != 0))
 
 
-def order_import(details: DataFrame, costs: DataFrame, prof: Profile | str) -> DataFrame:
+def order_import(details: DataFrame, costs: DataFrame, prof: Profile | str, by: tuple[str, ...] = ()) -> DataFrame:
     """Import rows: one product row per month and master SKU (and tax code
     for Canada) with unit rate and product cost, plus one ``Shipping`` row
-    per month (and tax code) whose net shipping is not 0. The details are
-    aggregated once; product and shipping rows both come from that result."""
+    per month (and tax code) whose net shipping is not 0, all of them per
+    value of the columns in ``by``. The details are aggregated once; product
+    and shipping rows both come from that result."""
     prof = as_profile(prof)
-    groups = stored(rollup_groups(details, prof.by_tax_code), "import-groups")
-    keys = ["month", "master_sku"] + (["tax_code"] if prof.by_tax_code else [])
+    groups = stored(rollup_groups(details, prof.by_tax_code, by), "import-groups")
+    keys = [*by, "month", "master_sku"] + (["tax_code"] if prof.by_tax_code else [])
     products = groups.filter(F.col("master_sku").isNotNull())
     cost_dim = costs.select("master_sku", "product_cost")
     products = lookup(products, cost_dim, "master_sku").select(
@@ -73,13 +74,13 @@ def order_import(details: DataFrame, costs: DataFrame, prof: Profile | str) -> D
         unit_rate("total_amount", "total_qty").alias("product_rate"),
         F.col("product_cost").cast(COST).alias("product_cost"),
         (F.col("product_cost") * F.col("total_qty")).cast(TOTAL_COST).alias("total_cost"))
-    ship = shipping_totals(groups, prof.by_tax_code).select(
-        "month", F.lit("Shipping").alias("master_sku"),
+    ship = shipping_totals(groups, prof.by_tax_code, by).select(
+        *by, "month", F.lit("Shipping").alias("master_sku"),
         *([F.col("tax_code")] if prof.by_tax_code else []),
         F.lit(True).alias("is_shipping"), F.lit(1).cast("bigint").alias("total_qty"),
         F.col("total_shipping").alias("total_amount"), F.col("total_shipping").alias("product_rate"),
         F.lit(0).cast(COST).alias("product_cost"), F.lit(0).cast(TOTAL_COST).alias("total_cost"))
-    cols = IMPORT_COLUMNS + (["tax_code"] if prof.by_tax_code else [])
+    cols = [*by, *IMPORT_COLUMNS] + (["tax_code"] if prof.by_tax_code else [])
     return products.select(*cols).unionByName(ship.select(*cols))
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.functions.dates import date_in_file_format, day_in_file_format, time_in_file_format
+from settlekit.functions.dates import date_in_file_format, day_in_file_format, month_close, time_in_file_format
 from settlekit.functions.joins import broadcast_if_small
 from settlekit.functions.money import money_sum
 from settlekit.functions.text import account_of, is_plain_money, money
 from settlekit.operators.ledger import LINE_ID, control_lines, detail_lines, file_lines, is_control
 
+
 def repeated_line_report(raw: DataFrame) -> DataFrame:
     """Line ids delivered more than once: copies, and whether all copies are
     equal in every column (nulls equal)."""
@@ -84,10 +85,7 @@ def late_line_restatement(raw: DataFrame, arrivals: DataFrame) -> DataFrame:
     the 6th of the next month)."""
     firsts = arrivals.groupBy("source_file").agg(F.min("received_at").alias("arrived"))
     lines = file_lines(raw).select("source_file", "month", "value").join(broadcast_if_small(firsts), "source_file")
-    next_month = F.add_months(F.to_date("month", "yyyyMM"), 1)
-    close = F.make_timestamp(F.year(next_month), F.month(next_month), F.lit(6),
-                             F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    late = F.col("arrived") >= close
+    late = F.col("arrived") >= month_close("month")
     return (lines.groupBy("month")
             .agg(F.count(F.lit(1)).alias("lines"), money_sum("value").alias("amount"),
                  F.count(F.when(late, 1)).alias("late_lines"),

@@ -33,7 +33,7 @@ lines AS (
         CASE folder WHEN 'us' THEN us_date WHEN 'ca' THEN ca_date END AS fdate
     FROM (
         SELECT *,
-            regexp_extract(source_file, '(?:^|/)(us|ca)/[^/]*$', 1) AS folder,
+            regexp_extract(source_file, '^(?:.*/)?(us|ca)/', 1) AS folder,
             CASE WHEN regexp_full_match(amount, '-?[0-9]+(\.[0-9]{1,2})?')
                  THEN CAST(amount AS DECIMAL(18,2)) END AS amt,
             CASE WHEN regexp_full_match(posted_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
@@ -53,7 +53,7 @@ lines AS (
 # Control rows, each (source_file, line_no) once.
 CONTROLS = r"""
 controls AS (
-    SELECT *, regexp_extract(source_file, '(?:^|/)(us|ca)/[^/]*$', 1) AS folder
+    SELECT *, regexp_extract(source_file, '^(?:.*/)?(us|ca)/', 1) AS folder
     FROM (
         SELECT *, row_number() OVER (PARTITION BY source_file, line_no) AS copy_no
         FROM settlement_lines WHERE transaction_type IS NULL AND total_amount IS NOT NULL

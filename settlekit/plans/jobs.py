@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.operators import (
-    aliases, analytics, dimensions, imports, ledger, ordering, orders, quality, summaries, tax,
+    aliases, analytics, bookings, dimensions, imports, ledger, ordering, orders, quality, summaries, tax,
 )
 from settlekit.operators import ingest, redelivery
 from settlekit.plans import reports
@@ -223,7 +223,7 @@ def missing_qty_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def written_by_month(df: DataFrame, name: str) -> DataFrame:
     """The report written to a new folder, one part per month, and read back."""
-    path = write_table(df.hint("rebalance", "month"), run_folder(df.sparkSession, name))
+    path = write_table(df, run_folder(df.sparkSession, name))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -281,18 +281,62 @@ def ca_order_import(spark: SparkSession, root: str) -> DataFrame:
     return written_by_month(import_for(open_tables(spark, root), "CA"), "ca-order-import")
 
 
+def for_both(build, name: str = "profile") -> DataFrame:
+    """The rows of ``build(profile)`` for both accounts, whose name comes
+    first; a missing tax code is blank."""
+    us, ca = (build(p).withColumn(name, F.lit(p)) for p in ("US", "CA"))
+    if "tax_code" in ca.columns and "tax_code" not in us.columns:
+        us = us.withColumn("tax_code", F.lit(""))
+    rows = us.unionByName(ca)
+    return rows.select(name, *[c for c in rows.columns if c != name])
+
+
+CODED_IMPORT = ["month", "master_sku", "tax_code", "is_shipping", "total_qty", "total_amount", "product_rate",
+                "product_cost", "total_cost"]
+
+
 def import_report_rows(spark: SparkSession, root: str) -> DataFrame:
     """The import of both accounts in report order, shipping rows last in
     each month."""
-    t, parts = open_tables(spark, root), []
-    for prof in ("US", "CA"):
-        rows = import_for(t, prof)
-        if "tax_code" not in rows.columns:
-            rows = rows.withColumn("tax_code", F.lit(""))
-        parts.append(imports.order_import_rows(rows).withColumn("profile", F.lit(prof)))
-    return parts[0].unionByName(parts[1]).select(
-        "profile", "position", "month", "master_sku", "tax_code", "is_shipping", "total_qty", "total_amount",
-        "product_rate", "product_cost", "total_cost")
+    t = open_tables(spark, root)
+    return for_both(lambda p: imports.order_import_rows(import_for(t, p))).select("profile", "position", *CODED_IMPORT)
+
+
+def import_by_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """The import of both accounts per settlement, to book each deposit."""
+    t = open_tables(spark, root)
+    return for_both(lambda p: imports.order_import(
+        bookings.with_settlement(details_for(t, p), t.settlement_lines), costs_for(t, p), p, ("settlement_id",))).select(
+            "profile", "settlement_id", *CODED_IMPORT)
+
+
+def import_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """What to correct in filed imports for files that came after month close."""
+    t = open_tables(spark, root)
+    return for_both(lambda p: bookings.import_adjustments(details_for(t, p), t.file_arrivals))
+
+
+def refund_import(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds of both accounts rolled up for credit notes."""
+    t = open_tables(spark, root)
+    return for_both(lambda p: bookings.refund_import(t.settlement_lines, mapping_of(t), p, jurisdictions_of(t)))
+
+
+def fee_rate_by_master_sku(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return for_both(lambda p: bookings.fee_rate_by_master_sku(t.settlement_lines, mapping_of(t), p))
+
+
+def profit_by_master_sku(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    costs = for_both(lambda p: costs_for(t, p), "account")
+    return bookings.profit_by_master_sku(t.settlement_lines, mapping_of(t), costs)
+
+
+def month_close_readiness(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    gaps = for_both(lambda p: bookings.detail_gaps(details_for(t, p), costs_for(t, p)), "account")
+    return bookings.month_close_readiness(t.settlement_lines, gaps)
 
 
 def sku_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -450,7 +494,3 @@ def build_reports_us(spark: SparkSession, root: str) -> DataFrame:
 def build_reports_ca(spark: SparkSession, root: str) -> DataFrame:
     return build_reports_for(spark, root, "CA")
 
-
-def master_sku_suggestion_us(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return aliases.master_sku_suggestion(details_for(t, "US"), mapping_of(t))

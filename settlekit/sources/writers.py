@@ -1,8 +1,7 @@
 """Report sinks: tables written as Parquet folders, partitioned by month.
 
-Writes use dynamic partition overwrite, so rewriting a report replaces
-exactly the partitions present in the new result and leaves the others
-untouched; running the same job twice gives the same folder.
+A report goes to a folder that does not exist yet. Nothing is overwritten, so
+a folder never mixes the months of two runs.
 """
 
 from __future__ import annotations
@@ -20,7 +19,11 @@ from settlekit.functions.joins import broadcast_if_small
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("month",),
                 fmt: str = "parquet") -> str:
-    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt))
+    """Write to the new folder ``path``, with few files per partition; a
+    folder that exists is an error."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":

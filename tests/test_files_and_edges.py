@@ -7,6 +7,7 @@ import tempfile
 from decimal import Decimal as D
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import golden
@@ -110,11 +111,12 @@ def test_cost_sheet_needs_eleven_columns(spark, folder):
         open_tables(spark, folder).landed_costs
 
 
-def test_writers_partition_by_month_and_rewrite_in_place(spark, folder):
+def test_writers_partition_by_month_and_never_overwrite(spark, folder):
     det = orders.order_details(golden.ledger(spark, "US"), dimensions.sku_mapping(golden.sku_map(spark)), "US")
     out = os.path.join(folder, "reports")
     write_reports({"order_details": det}, out)
-    write_reports({"order_details": det}, out)
+    with pytest.raises(AnalysisException):
+        write_reports({"order_details": det.where("month = '202501'")}, out)
     assert {"month=202501", "month=202502"} <= set(os.listdir(os.path.join(out, "order_details")))
     back = spark.read.parquet(os.path.join(out, "order_details"))
     assert back.count() == det.count()

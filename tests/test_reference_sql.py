@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from support import assert_matches_sql, data_dir
-from settlekit.operators import dimensions_sql, imports_sql, ledger_sql, orders_sql, tax_sql
+from settlekit.operators import bookings_sql, dimensions_sql, imports_sql, ledger_sql, orders_sql, tax_sql
 from settlekit.plans import jobs
 
 CASES = [
@@ -76,11 +76,18 @@ CASES = [
     ("ca_tax_by_code", jobs.ca_tax_by_code, imports_sql.CA_TAX_BY_CODE),
     ("shipping_by_tax_code", jobs.shipping_by_tax_code, imports_sql.SHIPPING_BY_TAX_CODE),
     ("tax_report_vs_ledger", jobs.tax_report_vs_ledger, imports_sql.TAX_REPORT_VS_LEDGER),
- ("product_costs_ca", jobs.product_costs_ca, dimensions_sql.PRODUCT_COSTS_CA),
+    ("product_costs_ca", jobs.product_costs_ca, dimensions_sql.PRODUCT_COSTS_CA),
     ("monthly_summary_ca", jobs.monthly_summary_ca, ledger_sql.MONTHLY_SUMMARY_CA),
     ("refund_amounts_ca", jobs.refund_amounts_ca, orders_sql.REFUND_AMOUNTS_CA),
     ("order_report_rows_ca", jobs.order_report_rows_ca, orders_sql.ORDER_REPORT_ROWS_CA),
     ("sku_rollup_ca", jobs.sku_rollup_ca, imports_sql.SKU_ROLLUP_CA),
+    ("import_report_rows", jobs.import_report_rows, bookings_sql.IMPORT_REPORT_ROWS),
+    ("import_by_settlement", jobs.import_by_settlement, bookings_sql.IMPORT_BY_SETTLEMENT),
+    ("import_adjustments", jobs.import_adjustments, bookings_sql.IMPORT_ADJUSTMENTS),
+    ("refund_import", jobs.refund_import, bookings_sql.REFUND_IMPORT),
+    ("fee_rate_by_master_sku", jobs.fee_rate_by_master_sku, bookings_sql.FEE_RATE_BY_MASTER_SKU),
+    ("profit_by_master_sku", jobs.profit_by_master_sku, bookings_sql.PROFIT_BY_MASTER_SKU),
+    ("month_close_readiness", jobs.month_close_readiness, bookings_sql.MONTH_CLOSE_READINESS),
 ]
 
 
