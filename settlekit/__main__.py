@@ -4,10 +4,13 @@
     python -m settlekit job us_order_import --tables /data/settlements --out /data/out/import
     python -m settlekit reports --profile CA --tables /data/settlements --out /data/out/ca \\
         [--start 2025-01-01 --end 2025-03-31]
+    python -m settlekit reports --profile CA --out /data/out/ca --settlements /data/in/ca/*.txt \\
+        --sku-map map.csv --landed-costs landed.csv --fallback-costs costs.csv --tax-report tax.csv
 
 ``job`` writes the job's result as Parquet (partitioned by month when it
 has a month column); ``reports`` writes every report of the account, one
-folder each. Without ``--out``, ``job`` prints the first rows instead.
+folder each, from Parquet tables or from delivered files. Folders that are
+written must be new. Without ``--out``, ``job`` prints the first rows instead.
 """
 
 from __future__ import annotations
@@ -44,11 +47,18 @@ def main(argv: list[str] | None = None) -> int:
     j.add_argument("--out")
     r = sub.add_parser("reports", help="build and write an account's report set")
     r.add_argument("--profile", choices=["US", "CA"], required=True)
-    r.add_argument("--tables", required=True)
+    r.add_argument("--tables", help="folder of Parquet tables; else name the files")
+    r.add_argument("--settlements", nargs="+", help="settlement reports below a us or ca folder")
+    for sheet in ("sku-map", "landed-costs", "fallback-costs", "tax-report"):
+        r.add_argument(f"--{sheet}", help="CSV export")
     r.add_argument("--out", required=True)
     r.add_argument("--start", type=dt.date.fromisoformat)
     r.add_argument("--end", type=dt.date.fromisoformat)
     args = ap.parse_args(argv)
+    if args.cmd == "reports" and not args.tables:
+        needed = ["settlements", "sku_map", "landed_costs", "fallback_costs"] + ["tax_report"] * (args.profile == "CA")
+        if missing := [n for n in needed if not getattr(args, n)]:
+            ap.error("without --tables, also needed: " + ", ".join("--" + n.replace("_", "-") for n in missing))
 
     if args.cmd == "list":
         print("\n".join(sorted(_jobs())))
@@ -68,8 +78,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     from settlekit.plans import reports
     from settlekit.profiles import DateRange
+    from settlekit.sources.files import open_files
     from settlekit.sources.tables import open_tables
-    t = open_tables(spark, args.tables)
+    t = open_tables(spark, args.tables) if args.tables else open_files(
+        spark, args.settlements, args.sku_map, args.landed_costs, args.fallback_costs, args.tax_report)
     paths = reports.write(reports.build_reports(t, args.profile, DateRange(args.start, args.end)), args.out)
     print("\n".join(f"{k}\t{v}" for k, v in paths.items()))
     return 0

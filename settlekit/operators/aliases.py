@@ -32,7 +32,25 @@ def sku_alias_groups(sku_map: DataFrame) -> DataFrame:
     return labels.join(sizes, "family").select("node", "family", "family_size")
 
 
-def master_sku_suggestion(order_details: DataFrame, mapping: DataFrame, min_support: int = 1) -> DataFrame:
+def named_masters(unmapped: DataFrame, sku_map: DataFrame) -> DataFrame:
+    """For each unmapped ``sku`` the master SKU whose product names and channel
+    SKUs share most words with it. A word weighs more the fewer master SKUs it
+    belongs to. At least two words must match, and a tie gives no answer."""
+    words = lambda *cols: F.array_remove(F.array_distinct(F.split(F.upper(F.concat_ws(" ", *cols)), r"[^\p{L}\p{N}]+")), "")
+    named = [c for c in ("product_name", "channel_sku") if c in sku_map.columns]
+    masters = (sku_map.withColumn("master_sku", strip("sku_backup")).where(F.col("master_sku") != "")
+               .select("master_sku", F.explode(words(*named)).alias("word")).distinct())
+    total = masters.agg(F.count_distinct("master_sku")).first()[0]
+    weights = masters.groupBy("word").agg(F.log(F.lit(total + 1) / F.count(F.lit(1))).alias("weight"))
+    shared = (unmapped.select("sku", F.explode(words("sku")).alias("word")).join(masters, "word").join(weights, "word")
+              .groupBy("sku", "master_sku").agg(F.round(F.sum("weight"), 6).alias("score"), F.count(F.lit(1)).alias("shared"))
+              .where(F.col("shared") >= 2))
+    best = shared.groupBy("sku").agg(F.max("score").alias("score"))
+    return (shared.join(best, ["sku", "score"]).groupBy("sku")
+            .agg(F.min("master_sku").alias("named"), F.count(F.lit(1)).alias("ties")).where("ties = 1").drop("ties"))
+
+
+def master_sku_suggestion(order_details: DataFrame, mapping: DataFrame, sku_map: DataFrame, min_support: int = 1) -> DataFrame:
     """Suggest a master SKU for each ledger SKU without a mapping.
 
     Learned from the mapping: for every winning row whose master SKU is a
@@ -42,7 +60,8 @@ def master_sku_suggestion(order_details: DataFrame, mapping: DataFrame, min_supp
     cut into every run of whole tokens; a run equal to a known master SKU,
     by an equi-join, is a candidate. The candidate whose affix rule has the
     most support wins, then the longest; an exact match after stripping
-    white space ranks first."""
+    white space ranks first. SKUs without a candidate are compared with the
+    words of the product names in ``sku_map``."""
     masters = (mapping.filter(F.col("master_sku") != "")
                .select(F.upper("master_sku").alias("cand_u"), "master_sku").distinct())
     masters = masters.groupBy("cand_u").agg(F.min("master_sku").alias("master_sku"))
@@ -78,8 +97,9 @@ def master_sku_suggestion(order_details: DataFrame, mapping: DataFrame, min_supp
     w = Window.partitionBy("sku").orderBy(exact.desc(), F.col("support").desc(),
                                           F.length("cand_u").desc(), F.col("master_sku"))
     best = cands.withColumn("r", F.row_number().over(w)).filter(F.col("r") == 1)
-    return (unmapped.join(best.select("sku", F.col("master_sku").alias("suggested_master_sku"), "method",
-                                      "support"), "sku", "left")
-            .select("sku", "suggested_master_sku", F.coalesce("method", F.lit("none")).alias("method"),
+    method = F.coalesce("method", F.when(F.col("named").isNotNull(), "product_name"), F.lit("none"))
+    return (unmapped.join(best.select("sku", "master_sku", "method", "support"), "sku", "left")
+            .join(named_masters(unmapped, sku_map), "sku", "left")
+            .select("sku", F.coalesce("master_sku", "named").alias("suggested_master_sku"), method.alias("method"),
                     F.coalesce("support", F.lit(0)).cast("bigint").alias("rule_support"),
                     "lines", "total_amount"))

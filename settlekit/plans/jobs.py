@@ -91,7 +91,7 @@ def sku_alias_groups(spark: SparkSession, root: str) -> DataFrame:
 def master_sku_suggestion(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     det = details_for(t, "US").unionByName(details_for(t, "CA").drop("tax_location", "tax_code"))
-    return aliases.master_sku_suggestion(det, mapping_of(t))
+    return aliases.master_sku_suggestion(det, mapping_of(t), t.sku_map)
 
 
 # ---------------------------------------------------------------- ledger

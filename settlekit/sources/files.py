@@ -3,16 +3,14 @@ Canadian tax report and exported sheets (comma CSV).
 
 Every reader keeps the text exactly as written (no type inference: ``007``
 and ``NA`` stay text) and numbers rows in file order, which "last row
-wins" rules need. Row numbers come from the file splits Spark reads: each
-split's rows are counted, the counts give each split its offset in the
-file, and no task ever sees more than its own split.
+wins" rules need. Quoted fields may hold line breaks, so one task reads a file
+from end to end, and files are read side by side.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from settlekit.functions.joins import broadcast_if_small
 from settlekit.session import stored
@@ -20,30 +18,26 @@ from settlekit.sources.tables import REPORT_COLUMNS, REQUIRED, MissingColumns, T
 
 
 def _number_rows_in_files(df: DataFrame, name: str) -> DataFrame:
-    """Add ``source_file`` and a 1-based ``name`` counting rows in file order."""
-    tagged = stored(df.select(
-        "*", F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mid")))
-    splits = tagged.groupBy("source_file", "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    # One row per file split, so this window is tiny whatever the file size.
-    before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    pos = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint")
-    offsets = broadcast_if_small(offsets.select("source_file", "_block", "_first", "_offset"))
-    return (tagged.join(offsets, ["source_file", "_block"])
-            .withColumn(name, pos).drop("_block", "_mid", "_first", "_offset"))
+    """Add ``source_file`` and a 1-based ``name`` counting rows in file order.
+
+    A file's rows lie one after the other in one task, so a row's number is
+    its running id less that of the file's first row. Only those first ids,
+    one per file, are stored."""
+    tagged = df.select("*", F.col("_metadata.file_path").alias("source_file"),
+                       F.monotonically_increasing_id().alias("_id"))
+    firsts = stored(tagged.groupBy("source_file").agg(F.min("_id").alias("_first")), "first-rows")
+    return (tagged.join(broadcast_if_small(firsts), "source_file")
+            .withColumn(name, F.col("_id") - F.col("_first") + 1).drop("_id", "_first"))
 
 
 def _widest(spark: SparkSession, paths: str | list[str]) -> int:
     """The most tab-separated cells that any line has."""
     tabs = F.length("value") - F.length(F.replace("value", F.lit("\t")))
-    return (spark.read.text(paths).agg(F.max(tabs)).first()[0] or 0) + 1
+    return (spark.read.option("recursiveFileLookup", True).text(paths).agg(F.max(tabs)).first()[0] or 0) + 1
 
 
 def read_settlement_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Settlement reports: UTF-8, tab-separated, with a header naming the 24
+    """Settlement reports (files, or folders with all below them): UTF-8, tab-separated, with a header naming the 24
     report columns (``-`` or ``_``) in any order. Returns the ledger's
     raw-line layout: every report column as text, ``source_file`` and
     ``line_no`` (1 = the control row).
@@ -56,8 +50,8 @@ def read_settlement_files(spark: SparkSession, paths: str | list[str]) -> DataFr
     is an error."""
     width = _widest(spark, paths)
     schema = ", ".join(f"_c{i} string" for i in range(width))
-    cells = (spark.read.schema(schema).option("header", False).option("sep", "\t")
-             .option("quote", '"').option("escape", '"').csv(paths))
+    cells = (spark.read.schema(schema).option("header", False).option("sep", "\t").option("multiLine", True)
+             .option("recursiveFileLookup", True).option("quote", '"').option("escape", '"').csv(paths))
     numbered = _number_rows_in_files(cells, "_row")
     row = F.array(*[F.col(f"_c{i}") for i in range(width)])
     names = F.transform(row, lambda c: F.regexp_replace(F.trim(c), "-", "_"))
@@ -76,11 +70,12 @@ def read_settlement_files(spark: SparkSession, paths: str | list[str]) -> DataFr
 
 
 def read_csv_export(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """A sheet or report exported as comma CSV with a header; all text, plus
-    ``row_no`` counting data rows from 1 in file order."""
-    df = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    """A sheet or report exported as comma CSV with a header; all text, an
+    empty cell as ``''``, plus ``row_no`` counting data rows from 1 in file
+    order."""
+    df = (spark.read.option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
           .option("inferSchema", False).csv(paths))
-    return _number_rows_in_files(df, "row_no").drop("source_file")
+    return _number_rows_in_files(df, "row_no").drop("source_file").fillna("")
 
 
 def read_tax_report_file(spark: SparkSession, paths: str | list[str]) -> DataFrame:

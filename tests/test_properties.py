@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from support import data_dir
-from settlekit.operators import aliases, analytics, ingest, ledger, ordering, redelivery
+from settlekit.functions.text import strip
+from settlekit.operators import aliases, dimensions, analytics, ingest, ledger, ordering, redelivery
 from settlekit.plans import jobs
 from settlekit.session import run_folder
 from settlekit.sources.tables import open_tables
@@ -110,11 +111,25 @@ def test_master_sku_suggestion_recovers_held_out_mappings(spark, root):
     sold = spark.createDataFrame([(r.channel_sku, None, 1.0) for r in held],
                                  "sku string, master_sku string, total_amount double")
     sold = sold.withColumn("total_amount", F.col("total_amount").cast("decimal(18,2)"))
-    out = {r.sku: r.suggested_master_sku for r in aliases.master_sku_suggestion(sold, keep).collect()}
+    sheet = t.sku_map.where(~strip("channel_sku").isin(*held_keys) | F.col("channel_sku").isNull())
+    out = {r.sku: r.suggested_master_sku for r in aliases.master_sku_suggestion(sold, keep, sheet).collect()}
     hits = sum(1 for r in held if out.get(r.channel_sku) == r.master_sku)
     assert held and hits / len(held) >= 0.8
 
 
+def test_product_names_resolve_skus_that_no_affix_does(spark):
+    sheet = spark.createDataFrame([  # invented products
+        ("A-1", "M-100", "Orion Lamp Walnut", 1), ("A-2", "M-200", "Orion Lamp Copper", 2), ("A-3", "M-300", "Vega Chair Walnut", 3)],
+        "channel_sku string, sku_backup string, product_name string, row_no long")
+    sold = spark.createDataFrame([("LAMP.copper", None, 1.0), ("ORION-LAMP", None, 1.0), ("chair-red", None, 1.0), ("A-2-FBA-M-300", None, 1.0)],
+                                 "sku string, master_sku string, total_amount double")
+    found = aliases.master_sku_suggestion(sold.withColumn("total_amount", F.col("total_amount").cast("decimal(18,2)")),
+                                          dimensions.sku_mapping(sheet), sheet)
+    assert {r.sku: (r.suggested_master_sku, r.method) for r in found.collect()} == {
+        "LAMP.copper": ("M-200", "product_name"), "ORION-LAMP": (None, "none"), "chair-red": (None, "none"),
+        "A-2-FBA-M-300": ("M-300", "token_run")}
+
+
 def test_order_report_positions_are_a_dense_total_order(spark, root):
     out = jobs.order_report_rows(spark, root).collect()
     pos = sorted(r.position for r in out)
