@@ -123,7 +123,8 @@ def drop_shared_lines(docs: DataFrame, min_length: int = 20, min_docs: int = 3,
 
     A null or empty text is one empty line. A missing doc_id counts as the
     smallest of all; an empty table gives an empty one."""
-    bitmaps = line_bitmaps(docs, min_length, min_docs)
+    # Stored, so that no task runs the Python of both steps at once.
+    bitmaps = stored(line_bitmaps(docs, min_length, min_docs), "keep-bitmaps")
     rows = versions(docs, *more).join(bitmaps, ["doc_id", "version"], "left")
 
     @F.pandas_udf("binary")
