@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.llm import (block_search, curve_packing, language_fusion, licence_rules, line_dedup, pu_quality,
-                           simhash, simple8b, source_mixture)
+                           simhash, simple8b, source_mixture, whitening)
 from settlekit.llm.common import shuffle_partitions
 from settlekit.llm.digest_index import DigestIndex
 from settlekit.session import run_folder, stored
@@ -92,3 +92,18 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     found = simhash.near_duplicates(table(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight whitened components of all embeddings, whose entries are first
+    made whole numbers. ``deviation`` is the exact sum of (n * entry - total of
+    its dimension) squared, or null if a long cannot hold it."""
+    sound = whitening.usable(table(spark, folder, "embeddings"), "embedding")
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    vectors = stored(sound.select("vec_id", whole.alias("vector")), "whole-vectors")
+    totals = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col").alias("total")).orderBy("pos").collect()
+    totals = F.array(*[F.lit(r["total"]) for r in totals]).cast("array<long>")
+    far = F.zip_with(F.col("vector").cast("array<long>"), totals, lambda x, s: F.try_subtract(F.try_multiply(F.col("n"), x), s))
+    deviation = F.aggregate(far, F.lit(0).cast("long"), lambda a, x: F.try_add(a, F.try_multiply(x, x)))
+    return whitening.whitened_vectors(vectors).select(
+        "vec_id", "component", "n", deviation.alias("deviation"), "whitened", "explained", "identity_error")
