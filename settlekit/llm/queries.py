@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.llm import (block_search, curve_packing, language_fusion, licence_rules, line_dedup, pu_quality,
+from settlekit.llm import (block_search, chosen_paths, curve_packing, language_fusion, licence_rules, line_dedup, pu_quality,
                            simhash, simple8b, source_mixture, whitening)
 from settlekit.llm.common import shuffle_partitions
 from settlekit.llm.digest_index import DigestIndex
@@ -107,3 +107,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     deviation = F.aggregate(far, F.lit(0).cast("long"), lambda a, x: F.try_add(a, F.try_multiply(x, x)))
     return whitening.whitened_vectors(vectors).select(
         "vec_id", "component", "n", deviation.alias("deviation"), "whitened", "explained", "identity_error")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles."""
+    return chosen_paths.near_duplicates(table(spark, folder, "documents"), 4)
