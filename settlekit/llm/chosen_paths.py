@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from settlekit.functions.joins import join_counted
@@ -215,7 +216,8 @@ def candidate_links(sets: DataFrame, share: float) -> DataFrame:
 
     rooted = stored(sets.select("doc", "nodes").mapInPandas(take_root, "node long, doc long"), "roots")
     met = stored(shared(rooted), "root-nodes")
-    rows = stored(met.join(sets.select("doc", "size", "signature").hint("merge"), "doc"), "tree-nodes")
+    signed = sets.select("doc", "size", "signature")
+    rows = stored(met.join(signed.hint("merge"), "doc"), "tree-nodes")
     links = None
     for depth in range(DEPTH):
         last = depth == DEPTH - 1
@@ -226,12 +228,42 @@ def candidate_links(sets: DataFrame, share: float) -> DataFrame:
         rows = rows.where(F.col("docs") > LEAF)
         if last or not rows.limit(1).count():
             return links
-        grown = stored(rows.select("node", "doc", "size", "signature").mapInPandas(
-            branch, "node long, doc long, size long, signature binary"), "branches")
+        near, rows = around_pivots(rows, signed, share)
+        links = links.unionByName(near)
+        grown = stored(rows.mapInPandas(branch, "node long, doc long, size long, signature binary"), "branches")
         rows = stored(shared(grown), "tree-nodes")
     return links
 
 
+@F.pandas_udf(IntegerType())
+def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
+    """In how many positions two signatures agree."""
+    a, b = (np.frombuffer(b"".join(side), "<u2").reshape(-1, POSITIONS) for side in (a, b))
+    return pd.Series((a == b).sum(axis=1).astype("int32"))
+
+
+def around_pivots(rows: DataFrame, signed: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
+    """Settles the documents of large nodes that lie close to one of them, the
+    pivot, so that a large group of near copies does not branch on and on.
+
+    By the triangle inequality, whatever is linked to a document close to the
+    pivot is at most two links away from the pivot itself. All that lies so
+    near is linked to the pivot, and the close documents are done with. Returns
+    those links, to be confirmed like all others, and the remaining rows."""
+    chosen = (rows.groupBy("node").agg(F.min(F.struct(F.xxhash64("node", "doc"), "doc"))["doc"].alias("pivot"),
+                                       F.count(F.lit(1)).alias("docs")))
+    pivots = stored(chosen.join(signed.select(F.col("doc").alias("pivot"), F.col("signature").alias("other")), "pivot"), "pivots")
+    total = pivots.agg(F.sum("docs")).first()[0]
+    met = stored(join_counted(rows.drop("docs"), pivots, "node", "docs", total)
+                 .withColumn("agree", agreement("signature", "other")).drop("other", "docs"), "around-pivots")
+    spread = lambda part: np.sqrt(POSITIONS * part * (1 - part))
+    two_links = 1 - 2 * (1 - share)
+    near = met.where(F.col("agree") >= float(POSITIONS * two_links - 4 * spread(two_links)))
+    rest = met.where(F.col("agree") < float(POSITIONS * share + 2 * spread(share)))
+    return (near.where("doc != pivot").select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct(),
+            rest.select("node", "doc", "size", "signature"))
+
+
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles (the size of its set), component_id (the least doc_id
     that links reach) and kept (whether that is its own) of every row of
