@@ -55,6 +55,15 @@ def time_in_file_format(text: str | Column, source_file: str | Column) -> Column
             .when(acct == "CA", F.try_to_timestamp(col_of(text), F.lit(CA_TIME))))
 
 
+def posted_time(text: str | Column, source_file: str | Column) -> Column:
+    """A line's posted time (``... HH:mm:ss UTC``, day and month possibly
+    unpadded) as a UTC timestamp; null for anything else."""
+    c = col_of(text)
+    day = date_in_file_format(F.regexp_extract(c, r"^(\S+) [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$", 1), source_file)
+    time = F.regexp_extract(c, r" ([0-9]{2}:[0-9]{2}:[0-9]{2}) UTC$", 1)
+    return F.concat(day.cast("string"), F.lit(" "), time, F.lit("Z")).try_cast("timestamp")
+
+
 def day_in_file_format(text: str | Column, source_file: str | Column) -> Column:
     """Date part of control-row time text, parsed by account folder."""
     acct = account_of(source_file)

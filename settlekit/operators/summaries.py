@@ -28,14 +28,14 @@ def summary_cells(raw: DataFrame, prof: Profile | str = "US", rng: DateRange = A
             .agg(money_sum("value").alias("amount")))
 
 
-def with_margins(cells: DataFrame, value: str = "amount") -> DataFrame:
+def with_margins(cells: DataFrame) -> DataFrame:
     """Cells plus their margins: ``'Grand Total'`` over amount types, over
     transaction types and over both, per month. One grouping-sets
     aggregate, so one exchange."""
     sets = [["month", "amount_type", "transaction_type"], ["month", "amount_type"],
             ["month", "transaction_type"], ["month"]]
     agg = (cells.groupingSets(sets, "month", "amount_type", "transaction_type")
-           .agg(money_sum(value).alias("amount"),
+           .agg(money_sum("amount").alias("amount"),
                 F.grouping("amount_type").alias("g_a"), F.grouping("transaction_type").alias("g_t")))
     return agg.select(
         "month",
@@ -47,9 +47,7 @@ def with_margins(cells: DataFrame, value: str = "amount") -> DataFrame:
 def monthly_summary(raw: DataFrame, prof: Profile | str = "US", rng: DateRange = ALL_DATES) -> DataFrame:
     """Per month, amount by amount type × transaction type, with margins,
     over all marketplaces."""
-    lines = profile_lines(raw, prof, rng, where=F.col("amount_type").isNotNull(),
-                          keep=("amount_type", "transaction_type"))
-    return with_margins(lines, "value")
+    return with_margins(summary_cells(raw, prof, rng))
 
 
 def monthly_summary_wide(summary: DataFrame) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.operators import (
-    aliases, analytics, bookings, dimensions, imports, ledger, ordering, orders, quality, summaries, tax,
+    aliases, analytics, bookings, costing, dimensions, imports, ingest, ledger, ordering, orders, planning, quality, redelivery,
+    summaries, tax, timelines,
 )
-from settlekit.operators import ingest, redelivery
 from settlekit.plans import reports
 from settlekit.profiles import ALL_DATES, DateRange, profile as as_profile
-from settlekit.session import run_folder
+from settlekit.session import run_folder, stored
 from settlekit.sources.writers import write_table
 from settlekit.sources.tables import Tables, open_tables
 
@@ -378,6 +378,59 @@ def shipping_by_tax_code(spark: SparkSession, root: str) -> DataFrame:
     return imports.shipping_by_tax_code(details_for(open_tables(spark, root), "CA"))
 
 
+def shared_cost_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Storage, advertising and subscription fees of both accounts, spread over
+    the master SKUs by sales."""
+    t = open_tables(spark, root)
+    return for_both(lambda p: costing.shared_cost_allocation(t.settlement_lines, amounts_for(t, p), mapping_of(t), p))
+
+
+def fifo_cost_of_sales(spark: SparkSession, root: str) -> DataFrame:
+    """What the units sold each month had cost in US dollars."""
+    t = open_tables(spark, root)
+    return costing.fifo_cost_of_sales(costing.settled_by_day(t.settlement_lines, mapping_of(t)),
+                                      costing.priced_lots(t.table("purchase_lots"), t.table("exchange_rates")))
+
+
+def consolidated_profit(spark: SparkSession, root: str) -> DataFrame:
+    """The profit of both accounts together in US dollars."""
+    t = open_tables(spark, root)
+    rates = t.table("exchange_rates")
+    settled = stored(costing.settled_by_day(t.settlement_lines, mapping_of(t)), "settled-by-day")
+    costs = stored(costing.fifo_cost_of_sales(settled, costing.priced_lots(t.table("purchase_lots"), rates)), "fifo-costs")
+    return costing.consolidated_profit(settled, costs, rates)
+
+
+def sku_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units that each master SKU may sell next month, per account."""
+    t = open_tables(spark, root)
+    return for_both(lambda p: planning.sku_demand_forecast(details_for(t, p))).select(
+        "profile", "master_sku", "month", "months", "forecast_units")
+
+
+def skus_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Master SKUs that often share an order, over both accounts."""
+    t = open_tables(spark, root)
+    sales = for_both(lambda p: amounts_for(t, p)).select("order_id", "sku")
+    return planning.skus_bought_together(sales, mapping_of(t))
+
+
+# ---------------------------------------------------------------- timelines
+
+
+def refund_price_reference(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.refund_price_reference(open_tables(spark, root).settlement_lines)
+
+
+def settlement_period_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return timelines.settlement_period_overlaps(t.settlement_lines, t.table("late_settlement_lines"))
+
+
+def order_overlap_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.order_overlap_by_month(open_tables(spark, root).settlement_lines)
+
+
 # ---------------------------------------------------------------- tax report
 
 

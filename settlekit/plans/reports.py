@@ -37,12 +37,14 @@ def build_reports(t: Tables, prof="US", rng: DateRange = ALL_DATES) -> dict[str,
     raw = t.settlement_lines
     mapping = dimensions.sku_mapping(t.sku_map)
     juris = tax.order_jurisdictions(t.tax_report) if prof.by_tax_code else None
-    details = stored(orders.order_details(raw, mapping, prof, rng, juris), "order-details")
+    # The one pass over order lines: quantities, orders and import follow from it.
+    found = stored(orders.order_details(raw, mapping, prof, rng, juris, keep_diagnostics=True), "order-details")
+    details = found.drop("principal_lines", "fallback_quantity", "withheld_lines")
     costs = dimensions.product_costs(mapping, dimensions.cost_lookup(t.landed_costs),
                                      dimensions.cost_lookup(t.fallback_costs), prof)
     reports = {
         "summary": summaries.monthly_summary(raw, prof, rng),
-        "qty": orders.order_quantities(raw, prof, rng),
+        "qty": found.where("principal_lines > 0").select(*orders.LINE_KEY, F.col("qty").alias("quantity")),
         "order": details.select(*orders.LINE_KEY, *orders.AMOUNT_COLUMNS),
         "order_details": details,
         "order_import": imports.order_import(details, costs, prof),

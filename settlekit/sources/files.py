@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 
 from settlekit.functions.joins import broadcast_if_small
 from settlekit.session import stored
-from settlekit.sources.tables import REPORT_COLUMNS, REQUIRED, MissingColumns, Tables, require_columns, snake_case
+from settlekit.sources.tables import REPORT_COLUMNS, REQUIRED, MissingColumns, Tables, checked, require_columns, snake_case
 
 
 def _number_rows_in_files(df: DataFrame, name: str) -> DataFrame:
     """Add ``source_file`` and a 1-based ``name`` counting rows in file order.
 
     A file's rows lie one after the other in one task, so a row's number is
-    its running id less that of the file's first row. Only those first ids,
-    one per file, are stored."""
-    tagged = df.select("*", F.col("_metadata.file_path").alias("source_file"),
-                       F.monotonically_increasing_id().alias("_id"))
+    its running id less that of the file's first row. The ids depend on how
+    Spark deals the files to tasks, so the rows are read once and stored with
+    them."""
+    tagged = stored(df.select("*", F.col("_metadata.file_path").alias("source_file"),
+                              F.monotonically_increasing_id().alias("_id")), "file-rows")
     firsts = stored(tagged.groupBy("source_file").agg(F.min("_id").alias("_first")), "first-rows")
     return (tagged.join(broadcast_if_small(firsts), "source_file")
             .withColumn(name, F.col("_id") - F.col("_first") + 1).drop("_id", "_first"))
@@ -100,4 +101,4 @@ def open_files(spark: SparkSession, settlements: str | list[str], sku_map: str,
             "landed_costs": read_sheet(spark, landed_costs), "fallback_costs": read_sheet(spark, fallback_costs)}
     if tax_report:
         read["tax_report"] = read_tax_report_file(spark, tax_report)
-    return Tables(spark, "", read)
+    return Tables(spark, "", {name: checked(name, df) for name, df in read.items()})

@@ -35,6 +35,9 @@ REQUIRED = {
     "sku_map": ("channel_sku", "sku_backup", "row_no"),
     "tax_report": ("order_id", "jurisdiction_level", "jurisdiction_name", "row_no"),
     "file_arrivals": ("arrival_id", "source_file", "settlement_id", "received_at", "attempt"),
+    "late_settlement_lines": (*LEDGER_COLUMNS, "received_at"),
+    "purchase_lots": ("lot_no", "sku", "received_on", "quantity", "unit_cost", "currency"),
+    "exchange_rates": ("rate_date", "currency", "usd_rate", "row_no"),
 }
 # Cost sheets are read by position: column 1 is the SKU, column 11 the cost.
 COST_SHEETS = ("landed_costs", "fallback_costs")
@@ -57,6 +60,19 @@ def require_columns(df: DataFrame, columns, what: str) -> DataFrame:
     return df
 
 
+def checked(name: str, df: DataFrame) -> DataFrame:
+    """The input table ``name`` with the headers and columns that jobs rely
+    on; a missing one is an error."""
+    if name == "tax_report":
+        df = snake_case(df)
+    if name in REQUIRED:
+        require_columns(df, REQUIRED[name], name)
+    width = len([c for c in df.columns if c != "row_no"])
+    if name in COST_SHEETS and width < 11:
+        raise MissingColumns(f"{name} needs at least 11 columns, has {width}")
+    return df
+
+
 @dataclass
 class Tables:
     """Lazily opened input tables under ``root``."""
@@ -70,15 +86,7 @@ class Tables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            df = self.spark.read.parquet(self.path(name))
-            if name == "tax_report":
-                df = snake_case(df)
-            if name in REQUIRED:
-                require_columns(df, REQUIRED[name], name)
-            sheet_cols = [c for c in df.columns if c != "row_no"]
-            if name in COST_SHEETS and len(sheet_cols) < 11:
-                raise MissingColumns(f"{name} needs at least 11 columns, has {len(sheet_cols)}")
-            self._cache[name] = df
+            self._cache[name] = checked(name, self.spark.read.parquet(self.path(name)))
         return self._cache[name]
 
     @property

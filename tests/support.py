@@ -14,7 +14,8 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-TABLES = ("settlement_lines", "sku_map", "landed_costs", "fallback_costs", "tax_report", "file_arrivals")
+TABLES = ("settlement_lines", "sku_map", "landed_costs", "fallback_costs", "tax_report", "file_arrivals",
+          "late_settlement_lines", "purchase_lots", "exchange_rates")
 
 
 def data_dir(name: str) -> str:
@@ -28,6 +29,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 7) if abs(v) < 1e6 else float(f"{v:.12g}")
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, Decimal):
         return v.normalize() if v != 0 else Decimal(0)
     if isinstance(v, dt.datetime):

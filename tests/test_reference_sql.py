@@ -6,7 +6,9 @@ from __future__ import annotations
 import pytest
 
 from support import assert_matches_sql, data_dir
-from settlekit.operators import bookings_sql, dimensions_sql, imports_sql, ledger_sql, orders_sql, tax_sql
+from settlekit.operators import (
+    bookings_sql, costing_sql, dimensions_sql, imports_sql, ledger_sql, orders_sql, planning_sql, tax_sql, timelines_sql,
+)
 from settlekit.plans import jobs
 
 CASES = [
@@ -88,6 +90,14 @@ CASES = [
     ("fee_rate_by_master_sku", jobs.fee_rate_by_master_sku, bookings_sql.FEE_RATE_BY_MASTER_SKU),
     ("profit_by_master_sku", jobs.profit_by_master_sku, bookings_sql.PROFIT_BY_MASTER_SKU),
     ("month_close_readiness", jobs.month_close_readiness, bookings_sql.MONTH_CLOSE_READINESS),
+    ("shared_cost_allocation", jobs.shared_cost_allocation, costing_sql.SHARED_COST_ALLOCATION),
+    ("fifo_cost_of_sales", jobs.fifo_cost_of_sales, costing_sql.FIFO_COST_OF_SALES),
+    ("consolidated_profit", jobs.consolidated_profit, costing_sql.CONSOLIDATED_PROFIT),
+    ("sku_demand_forecast", jobs.sku_demand_forecast, planning_sql.SKU_DEMAND_FORECAST),
+    ("skus_bought_together", jobs.skus_bought_together, planning_sql.SKUS_BOUGHT_TOGETHER),
+    ("refund_price_reference", jobs.refund_price_reference, timelines_sql.REFUND_PRICE_REFERENCE),
+    ("settlement_period_overlaps", jobs.settlement_period_overlaps, timelines_sql.SETTLEMENT_PERIOD_OVERLAPS),
+    ("order_overlap_by_month", jobs.order_overlap_by_month, timelines_sql.ORDER_OVERLAP_BY_MONTH),
 ]
 
 
