@@ -7,7 +7,6 @@ a folder never mixes the months of two runs.
 from __future__ import annotations
 
 import os
-import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -54,28 +53,41 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def write_files(df: DataFrame, files: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
+def write_files(df: DataFrame, files: DataFrame, path: str, partition_by: tuple[str, ...] = (),
+                key: str = "source_file") -> str:
     """Add the current content of delivered files to a table.
 
     ``df`` holds all that the table should have of the files in ``files``
-    (source_file), which may be nothing. Rows are stored under a new delivery,
+    (``key``), which may be nothing. Rows are stored under a new delivery,
     and only then does the table's log name it as the files' current one. A
     file's earlier rows are thus replaced as a whole, and a write that fails
-    half-way changes nothing."""
+    half-way changes nothing. With another ``key``, such as a month, the same
+    holds for what it names."""
     delivery = f"d{uuid.uuid4().hex}"
     rows = df.withColumn("delivery", F.lit(delivery))
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     rows.write.mode("append").partitionBy("delivery", *partition_by).parquet(path)
-    (files.select("source_file").distinct().withColumn("delivery", F.lit(delivery))
-     .withColumn("applied_at", F.lit(time.time_ns())).write.mode("append").parquet(f"{path}-files"))
+    # Deliveries are counted by the log itself, whatever the time on this machine.
+    log = read_if_present(df.sparkSession, f"{path}-files")
+    last = None if log is None else log.agg(F.max("number")).first()[0]
+    (files.select(key).distinct().withColumn("delivery", F.lit(delivery))
+     .withColumn("number", F.lit((last or 0) + 1).cast("long")).write.mode("append").parquet(f"{path}-files"))
     return path
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame | None:
-    """The rows of every file's current delivery; None before the first."""
+def read_files(spark: SparkSession, path: str, files: DataFrame | None = None, key: str = "source_file") -> DataFrame | None:
+    """The rows of every file's current delivery; None before the first. With
+    ``files`` (``key``), a few whose names the driver can hold, only their
+    deliveries are read."""
     rows, log = read_if_present(spark, path), read_if_present(spark, f"{path}-files")
     if rows is None or log is None:
         return None
-    current = log.groupBy("source_file").agg(F.max_by("delivery", "applied_at").alias("delivery"))
-    return rows.join(broadcast_if_small(current), ["source_file", "delivery"], "left_semi").drop("delivery")
+    if files is not None:
+        log = log.join(F.broadcast(files.select(key).distinct()), key, "left_semi")
+    current = log.groupBy(key).agg(F.max_by("delivery", "number").alias("delivery"))
+    if files is not None:
+        rows = rows.where(F.col("delivery").isin([r["delivery"] for r in current.select("delivery").distinct().collect()]))
+    # Spark reads the values in folder names as numbers where it can.
+    rows = rows.withColumn(key, F.col(key).cast("string"))
+    return rows.join(broadcast_if_small(current), [key, "delivery"], "left_semi").drop("delivery")

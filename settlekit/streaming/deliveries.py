@@ -22,7 +22,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlekit.functions.joins import broadcast_if_small
 from settlekit.session import stored
 from settlekit.sources.tables import RAW_LINE_SCHEMA
 from settlekit.sources.writers import read_files, write_files
@@ -57,14 +56,14 @@ class LineStore:
     def current(self, spark: SparkSession, batch: DataFrame) -> DataFrame:
         """The full current content of the files in ``batch``: its lines, and
         the stored ones that it does not bring again. A line delivered anew
-        replaces its earlier version."""
+        replaces its earlier version; one that is missing stays, as a delivery
+        of lines may hold part of a file only. Only the deliveries of the
+        batch's own files are read."""
         cols = [c.split()[0] for c in RAW_LINE_SCHEMA.split(", ")]
         lines = batch.select(*cols).distinct()
-        earlier = read_files(spark, self.path)
+        earlier = read_files(spark, self.path, lines)
         if earlier is not None:
-            files = broadcast_if_small(lines.select("source_file").distinct())
-            kept = earlier.select(*cols).join(files, "source_file", "left_semi").join(
-                lines.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
+            kept = earlier.select(*cols).join(lines.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
             lines = lines.unionByName(kept)
         return stored(lines, "delivered-lines")
 
