@@ -124,7 +124,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256)
                     search(best, wanted, b["vec_id"].to_numpy(), matrix(b["weights"], longest)[:, :width])
             yield pd.DataFrame({"q": best.q * passes + n, "query_id": ids[best.q], "vec_id": best.vec, "score": best.score})
 
-        found = found.unionByName(rows.mapInPandas(scan, HITS))
+        # Stored before the next pass, so that only one chunk is ever broadcast.
+        found = found.unionByName(stored(rows.mapInPandas(scan, HITS), "hits"))
+        sent.destroy()
     rank = F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score"), "vec_id"))
     return (found.withColumn("rank", rank).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -7,6 +7,7 @@ whole corpus as far as the host has few texts."""
 
 from __future__ import annotations
 
+import html
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from settlekit.functions.joins import join_counted
 from settlekit.llm.common import about, bound_batches
@@ -59,19 +61,21 @@ class Characters:
         return odds / odds.sum()
 
 
-def learn(docs: DataFrame) -> Characters:
-    """Learn from about ``EXAMPLES`` whole documents (doc_id, text, lang) with
-    a known language. The driver gets a table per language and task."""
+def learn(docs: DataFrame, examples: int = EXAMPLES) -> Characters:
+    """Learn from about ``examples`` whole documents (doc_id, text, lang) with
+    a known language. Without any, no language is known. The driver gets a table
+    per language and task."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[str, np.ndarray] = {}
         for b in batches:
             for lang, text in zip(b["lang"], b["text"]):
                 seen[lang] = seen.get(lang, 0) + np.bincount(trigrams(text), minlength=SLOTS)
-        yield pd.DataFrame({"lang": list(seen), "counts": [c.astype("<i8").tobytes() for c in seen.values()]})
+        if seen:
+            yield pd.DataFrame({"lang": list(seen), "counts": [c.astype("<i8").tobytes() for c in seen.values()]})
 
     bound_batches(docs)
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    rows = about(known, "doc_id", EXAMPLES).select("lang", F.col("text").cast("binary").alias("text")).repartition(8)
+    rows = about(known, "doc_id", examples).select("lang", F.col("text").cast("binary").alias("text")).repartition(8)
     totals: dict[str, np.ndarray] = {}
     for r in rows.mapInPandas(count, "lang string, counts binary").toLocalIterator():
         totals[r["lang"]] = totals.get(r["lang"], 0) + np.frombuffer(r["counts"], "<i8")
@@ -100,7 +104,8 @@ def identify(rows: DataFrame, model: Characters) -> DataFrame:
     by the text alone. ``UNKNOWN`` means none that the model knows.
 
     All but the id may be null; a null or empty text is judged by the rest,
-    missing evidence counts for nothing, and repeated rows each get a result.
+    missing evidence counts for nothing (texts without a host have no host in
+    common), and repeated rows each get a result.
     """
     bound_batches(rows)
     n, names = len(model.languages), F.array(*map(F.lit, model.languages))
@@ -132,7 +137,8 @@ def identify(rows: DataFrame, model: Characters) -> DataFrame:
 
     # The text itself is no evidence for its own host.
     others = lambda c: F.zip_with(c, "text", lambda s, t: s - t)
-    prior = leaned(others("by_host"), leaned(others("by_domain"), everywhere))
+    domain = F.when(F.col("domain") == "", everywhere).otherwise(leaned(others("by_domain"), everywhere))
+    prior = F.when(F.col("host") == "", domain).otherwise(leaned(others("by_host"), domain))
     suffix = F.when(F.col("suffix") == "", F.array_repeat(F.lit(1.0), n)).otherwise(
         F.zip_with(leaned(others("by_suffix"), everywhere), everywhere, lambda s, e: F.sqrt(s / e)))
     declared = F.transform(names, lambda x: F.when(~F.array_contains(names, F.col("declared")), 1.0)
@@ -144,11 +150,17 @@ def identify(rows: DataFrame, model: Characters) -> DataFrame:
         "odds", F.lit(0.0), lambda a, x: a + x)).alias("confidence"), best("text").alias("text_language"))
 
 
+@F.pandas_udf(StringType())
+def without_entities(text: pd.Series) -> pd.Series:
+    """Characters in place of their HTML names and numbers."""
+    return text.map(html.unescape, na_action="ignore")
+
+
 def page_evidence(pages: DataFrame) -> DataFrame:
     """What ``identify`` needs, from web pages (page_id, url, html)."""
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;", " ")
+    text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
     return pages.select(
-        F.col("page_id").alias("id"), text.alias("text"), host.alias("host"),
+        F.col("page_id").alias("id"), without_entities(text).alias("text"), host.alias("host"),
         F.regexp_extract("html", r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", 1).alias("declared"),
         F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1).alias("domain"), F.regexp_extract(host, r"\.([a-z][^.]*)$", 1).alias("suffix"))

@@ -43,7 +43,8 @@ def shape(text: bytes) -> list[float]:
 
 
 def traits(docs: DataFrame) -> DataFrame:
-    """doc_id and traits of every row of ``docs`` (doc_id, text)."""
+    """doc_id and traits of every row of ``docs`` (doc_id, text). A null text
+    counts as empty, missing and repeated ids stay, other columns are ignored."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             b["traits"] = [shape(t) for t in b["text"]]
@@ -109,17 +110,18 @@ def fit(good: np.ndarray, other: np.ndarray) -> Quality:
     return Quality(blank.middle, blank.spread, descend(p, u, prior), prior)
 
 
-def learn(known: DataFrame, good_ids: DataFrame) -> Quality:
-    """Fit to about ``EXAMPLES`` of the documents in ``good_ids`` (doc_id) and
+def learn(known: DataFrame, good_ids: DataFrame, examples: int = EXAMPLES) -> Quality:
+    """Fit to about ``examples`` of the documents in ``good_ids`` (doc_id) and
     as many of all ``known`` ones (doc_id, traits). Without a good document
-    there is nothing to learn, which is an error."""
+    nothing is learnt, and every text scores 0.5."""
     def rows(df: DataFrame) -> np.ndarray:
         return np.array(df.select("traits").toPandas()["traits"].tolist(), float).reshape(-1, len(shape(b"")))
 
-    good = rows(known.join(about(good_ids.distinct(), "doc_id", EXAMPLES), "doc_id"))
+    good = rows(known.join(about(good_ids.distinct(), "doc_id", examples), "doc_id"))
     if not len(good):
-        raise ValueError("no document is labelled as good")
-    return fit(good, rows(about(known, "doc_id", EXAMPLES)))
+        width = good.shape[1]
+        return Quality(np.zeros(width), np.ones(width), np.zeros(2 * width + 1), 0.5)
+    return fit(good, rows(about(known, "doc_id", examples)))
 
 
 def score(model: Quality) -> Column:

@@ -36,7 +36,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of all documents, learnt from four fifths of the labels."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
     traits = stored(pu_quality.traits(table(spark, folder, "documents")), "traits")
     good = table(spark, folder, "labels").where((F.col("quality") == 1) & ~held_out).select("doc_id")
     score = pu_quality.score(pu_quality.learn(traits.where(~held_out), good))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from settlekit.functions.joins import HOT_SHARE, join_counted
+from settlekit.functions.joins import join_counted
 from settlekit.llm.common import shuffle_partitions, texts, with_null_ids
 from settlekit.operators.components import connected_components
 from settlekit.session import stored
@@ -154,7 +154,7 @@ def links(nodes: DataFrame, radius: int, total: int) -> DataFrame:
     share = min(1.0, SAMPLE / max(1, total))
     seen = nodes.where(F.pmod(F.xxhash64("print", F.lit(1)), F.lit(1 << 20)) < int(share * (1 << 20)))
     full = (seen.select(buckets).groupBy("bucket").count()
-            .where(F.col("count") >= max(2, HOT_SHARE * total * share, TILE * share))
+            .where(F.col("count") >= max(2, TILE * share))
             .select("bucket", F.ceil(F.col("count") / (share * TILE)).cast("int").alias("tiles")))
     tile = F.pmod(F.xxhash64("print", F.lit(2)), F.col("tiles"))
     tiles = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))

@@ -18,6 +18,8 @@ from settlekit.llm.tokens import word_ids
 
 BLOCK = 128
 SEGMENT = 1 << 20
+# Words that a worker remembers; nothing else here needs much memory.
+WORDS = 600_000
 
 # Ids in a word by selector, and the bits of each. The last is the escape: an
 # id too wide for the others, alone in its word.
@@ -28,22 +30,31 @@ SEGMENTS = ("part int, first long, doc_ids array<long>, doc_tokens array<long>,
             "words binary, block_ends binary")
 
 
+def widest(bits: np.ndarray) -> dict[int, np.ndarray]:
+    """For each count of ids, the widest of so many from each place on. A window
+    is covered by two that are at least half as long."""
+    found = {1: bits}
+    for count in sorted(set(COUNTS.tolist()) - {1}):
+        half = max(c for c in found if c < count)
+        ahead = np.zeros_like(bits)
+        ahead[:, :half - count] = found[half][:, count - half:]
+        found[count] = np.maximum(found[half], ahead)
+    return found
+
+
 def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words of ``ids`` and the end of each block in them."""
-    blocks = -(-len(ids) // BLOCK)
-    spare = int(COUNTS[0])
-    grid = np.zeros((blocks, BLOCK + spare), np.uint64)
+    blocks, width = -(-len(ids) // BLOCK), BLOCK + int(COUNTS[0])
+    grid = np.zeros((blocks, width), np.uint64)
     flat = np.zeros(blocks * BLOCK, np.uint64)
     flat[:len(ids)] = ids
     grid[:, :BLOCK] = flat.reshape(blocks, BLOCK)
-    here = np.arange(BLOCK, dtype=np.int16)
-    choice = np.full((blocks, BLOCK), len(COUNTS) - 1, np.int8)
+    # Past the end of a block lie zeros, which fit anywhere.
+    bits = np.frexp(grid.astype(np.float64))[1].astype(np.uint8)
+    windows = widest(bits)
+    choice = np.full((blocks, width), len(COUNTS) - 1, np.int8)
     for s in range(len(COUNTS) - 2, -1, -1):
-        wide = grid[:, :BLOCK] >> np.uint64(WIDTHS[s]) != 0
-        # Where the next id lies that is too wide; past the block all fits.
-        stop = np.where(wide, here, np.int16(BLOCK + spare))
-        stop = np.minimum.accumulate(stop[:, ::-1], axis=1)[:, ::-1]
-        choice[stop - here >= COUNTS[s]] = s
+        choice[windows[int(COUNTS[s])] <= WIDTHS[s]] = s
     ends = np.full(blocks, BLOCK)
     if blocks:
         ends[-1] = len(ids) - (blocks - 1) * BLOCK
@@ -60,10 +71,13 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((at, row))
     row, at, s = row[order], at[order], s[order]
     words = s.astype("<u8") << np.uint64(60)
+    cells, first = grid.ravel(), row * width + at
     for k in np.unique(s):
         own = np.flatnonzero(s == k)
+        start, word = first[own], words[own]
         for i in range(COUNTS[k]):
-            words[own] |= grid[row[own], at[own] + i] << np.uint64(i * WIDTHS[k])
+            word |= cells[start + i] << np.uint64(i * WIDTHS[k])
+        words[own] = word
     return words, np.cumsum(np.bincount(row, minlength=blocks)).astype("<u4")
 
 
@@ -100,14 +114,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     plan = ranges(rows, "doc_id")
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = word_ids(tokenizer)
+        words = word_ids(tokenizer, WORDS)
         end = np.array([end_id], words.dtype).tobytes()
         for b in batches:
             b["ids"] = [words.of_text(t) + end for t in b["text"]]
             yield b[["part", "doc_id", "ids"]]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        dtype = word_ids(tokenizer).dtype
+        dtype = word_ids(tokenizer, WORDS).dtype
         names = [c.split()[0] for c in SEGMENTS.split(", ")]
         part, first, held, size = 0, 0, [], 0
         for b in batches:

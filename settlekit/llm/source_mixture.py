@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from settlekit.llm.common import ranges, shuffle_partitions, texts, with_null_ids
 from settlekit.session import stored
@@ -165,9 +165,9 @@ def words_taken(mixture: Mixture) -> DataFrame:
                          .withColumn("taken", F.coalesce("taken", F.lit(0))))
 
 
-def taken_text(text: str, size: int, spans: list[tuple[int, int]]) -> str:
+def taken_texts(text: str, size: int, spans: list[tuple[int, int]]) -> list[str]:
     """The passages of ``text`` that a mixture takes, given the first word and
-    length of each, in text order; repeats follow in further passes."""
+    length of each, in text order. What is taken again makes a further text."""
     times, first_of = Counter(first for first, _ in spans), dict(spans)
     places = None
     out = []
@@ -182,23 +182,23 @@ def taken_text(text: str, size: int, spans: list[tuple[int, int]]) -> str:
             out.append(text)
             continue
         places = places or [m.span() for m in re.finditer(WORD, text)]
-        out += [text[places[a][0]:places[b - 1][1]] for a, b in passages]
-    return "\n".join(out)
+        out.append("\n".join(text[places[a][0]:places[b - 1][1]] for a, b in passages))
+    return out
 
 
 def mixed_documents(docs: DataFrame, more: tuple[str, ...] = (), **options) -> DataFrame:
-    """The mixture as documents: each one that is drawn, once, with all its
-    passages as ``text``, and the columns named in ``more``. ``options`` are
-    those of ``mix``."""
+    """The mixture as documents: one row for each time that a document is drawn,
+    with the passages taken as ``text``, and the columns named in ``more``.
+    ``options`` are those of ``mix``."""
     mixture = mix(docs, **options)
     keys = mixture.documents.select("number", "at", "doc_id", "version", "size").where("size > 0")
     spans = mixture.passages.join(keys, ["number", "at"]).groupBy("doc_id", "version").agg(
         F.first("size").alias("size"), F.collect_list(F.struct("first", "words")).alias("spans"))
     rows = texts(docs, *more).withColumn("version", F.xxhash64("text")).join(spans, ["doc_id", "version"])
 
-    @F.pandas_udf(StringType())
+    @F.pandas_udf(ArrayType(StringType()))
     def cut(text: pd.Series, size: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([taken_text(t, n, [(s["first"], s["words"]) for s in x]) for t, n, x in zip(text, size, spans)])
+        return pd.Series([taken_texts(t, n, [(s["first"], s["words"]) for s in x]) for t, n, x in zip(text, size, spans)])
 
     once = rows.dropDuplicates(["doc_id", "version"])
-    return with_null_ids(once.select("doc_id", cut(F.col("text").cast("string"), "size", "spans").alias("text"), *more))
+    return with_null_ids(once.select("doc_id", F.explode(cut(F.col("text").cast("string"), "size", "spans")).alias("text"), *more))

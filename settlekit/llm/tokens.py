@@ -6,42 +6,67 @@ after the other."""
 
 from __future__ import annotations
 
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Bounds of what one Python worker remembers.
+# Bounds of what one Python worker remembers. A word takes about 200 bytes.
 MAX_WORDS = 300_000
 MAX_WORD_BYTES = 64
 
+# Words of ASCII and Western European letters need no normalising but lower
+# case. The tokenizer splits them into letters, single digits and signs.
+PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in the vocabulary: printable bytes
+    for themselves, the others for those from 256 on, in order."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+LETTERS = byte_letters()
+
 
 class WordIds(dict):
     """Ids of lower-case words, as bytes of ``dtype``, found on first use."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int = MAX_WORDS):
         super().__init__()
+        self.most = most
         self.tokenizer = Tokenizer.from_file(path)
-        self.merges = self.tokenizer.model
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.merge = self.tokenizer.model.tokenize
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype({"H": "<u2", "I": "<u4"}[self.code])
         self.specials = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
         if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
             return self[word[:-1]] + self[word[-1:]]  # a mark after a letter starts a token of its own
-        if word.isalpha():  # A to Z alone: one token of the vocabulary's merges, nothing to normalise or split
-            ids = np.array([t.id for t in self.merges.tokenize(word.decode())], self.dtype).tobytes()
-        else:
-            ids = self.encode(word.decode())
+        ids = self.found(word)
         if len(word) <= MAX_WORD_BYTES:
-            if len(self) >= MAX_WORDS:
+            if len(self) >= self.most:
                 self.clear()
             self[word] = ids
         return ids
 
+    def found(self, word: bytes) -> bytes:
+        if word.isalpha():  # A to Z alone: one piece, whose bytes stand for themselves
+            return array(self.code, [t.id for t in self.merge(word.decode())]).tobytes()
+        if PLAIN.fullmatch(text := word.decode()):
+            pieces = [piece.encode().decode("latin-1").translate(LETTERS) for piece in PIECES.findall(text.lower())]
+            return array(self.code, [t.id for piece in pieces for t in self.merge(piece)]).tobytes()
+        return self.encode(text)
+
     def of_text(self, text: bytes) -> bytes:
         """Ids of a whole UTF-8 text. Lowering A to Z first changes nothing,
         as the tokenizer lowers all letters; a text that spells out a special
@@ -52,6 +77,6 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=1)
-def word_ids(path: str) -> WordIds:
+def word_ids(path: str, most: int = MAX_WORDS) -> WordIds:
     """The word memory of this Python worker, kept between tasks."""
-    return WordIds(path)
+    return WordIds(path, most)

@@ -97,8 +97,10 @@ def test_mixture_meets_its_targets(spark):
         assert 0 <= r["taken"] <= 3 * r["size"]
     assert all(abs(taken[n] - t) <= 0.02 * t + 2 * source_mixture.BLOCK for n, t in target.items())
     assert sum(target.values()) == pytest.approx(sum(r["size"] for r in got))
-    texts = {r["doc_id"]: r["text"] for r in source_mixture.mixed_documents(df, more=("source",)).collect()}
-    assert {d: len(WORD.findall(t)) for d, t in texts.items()} == {r["doc_id"]: r["taken"] for r in got if r["taken"]}
+    words = Counter()
+    for r in source_mixture.mixed_documents(df, more=("source",)).collect():
+        words[r["doc_id"]] += len(WORD.findall(r["text"]))
+    assert words == {r["doc_id"]: r["taken"] for r in got if r["taken"]}
 
 
 def test_mixture_of_nothing_and_of_missing_values(spark):
@@ -107,4 +109,4 @@ def test_mixture_of_nothing_and_of_missing_values(spark):
     odd = spark.createDataFrame([(None, "a b", None), (1, None, "x"), (1, None, "x"), (2, "c", None)], schema)
     got = source_mixture.words_taken(source_mixture.mix(odd)).collect()
     assert sorted((r["doc_id"] or 0, r["taken"]) for r in got) == [(0, 2), (1, 0), (1, 0), (2, 1)]
-    assert source_mixture.taken_text("a b c d", 4, [(0, 2), (2, 2), (2, 2)]) == "a b c d\nc d"
+    assert source_mixture.taken_texts("a b c d", 4, [(0, 2), (2, 2), (2, 2)]) == ["a b c d", "c d"]
