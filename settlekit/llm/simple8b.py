@@ -19,7 +19,7 @@ from settlekit.llm.tokens import word_ids
 BLOCK = 128
 SEGMENT = 1 << 20
 # Words that a worker remembers; nothing else here needs much memory.
-WORDS = 600_000
+WORDS = 400_000
 
 # Ids in a word by selector, and the bits of each. The last is the escape: an
 # id too wide for the others, alone in its word.
