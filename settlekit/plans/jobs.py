@@ -16,7 +16,7 @@ from settlekit.operators import (
     aliases, analytics, bookings, costing, dimensions, imports, ingest, ledger, ordering, orders, planning, quality, redelivery,
     summaries, tax, timelines,
 )
-from settlekit.plans import reports
+from settlekit.plans import filed, reports
 from settlekit.profiles import ALL_DATES, DateRange, profile as as_profile
 from settlekit.session import run_folder, stored
 from settlekit.sources.writers import write_table
@@ -540,6 +540,19 @@ def build_reports_for(spark: SparkSession, root: str, prof, rng: DateRange | Non
     return reports.report_index(spark, paths)
 
 
+def refresh_filed_reports(spark: SparkSession, root: str) -> DataFrame:
+    """File the reports of both accounts, then bring them up to date with the
+    later delivery, rewriting only the months that it changes."""
+    t = open_tables(spark, root)
+    now, folder = filed.with_delivery(t, t.table("late_settlement_lines")), run_folder(spark, "filed-reports")
+
+    def refreshed(prof: str) -> DataFrame:
+        filed.file_reports(t, prof, f"{folder}/{prof}")
+        return filed.refresh_reports(now, prof, f"{folder}/{prof}")
+
+    return for_both(refreshed)
+
+
 def build_reports_us(spark: SparkSession, root: str) -> DataFrame:
     return build_reports_for(spark, root, "US")
 

@@ -89,6 +89,10 @@ class Tables:
             self._cache[name] = checked(name, self.spark.read.parquet(self.path(name)))
         return self._cache[name]
 
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same tables, but for those given."""
+        return Tables(self.spark, self.root, self._cache | tables)
+
     @property
     def settlement_lines(self) -> DataFrame:
         return self.table("settlement_lines")

@@ -7,7 +7,7 @@ import pytest
 
 from support import assert_matches_sql, data_dir
 from settlekit.operators import (
-    bookings_sql, costing_sql, dimensions_sql, imports_sql, ledger_sql, orders_sql, planning_sql, tax_sql, timelines_sql,
+    bookings_sql, costing_sql, dimensions_sql, filed_sql, imports_sql, ledger_sql, orders_sql, planning_sql, tax_sql, timelines_sql,
 )
 from settlekit.plans import jobs
 
@@ -90,6 +90,7 @@ CASES = [
     ("fee_rate_by_master_sku", jobs.fee_rate_by_master_sku, bookings_sql.FEE_RATE_BY_MASTER_SKU),
     ("profit_by_master_sku", jobs.profit_by_master_sku, bookings_sql.PROFIT_BY_MASTER_SKU),
     ("month_close_readiness", jobs.month_close_readiness, bookings_sql.MONTH_CLOSE_READINESS),
+    ("refresh_filed_reports", jobs.refresh_filed_reports, filed_sql.REFRESH_FILED_REPORTS),
     ("shared_cost_allocation", jobs.shared_cost_allocation, costing_sql.SHARED_COST_ALLOCATION),
     ("fifo_cost_of_sales", jobs.fifo_cost_of_sales, costing_sql.FIFO_COST_OF_SALES),
     ("consolidated_profit", jobs.consolidated_profit, costing_sql.CONSOLIDATED_PROFIT),
