@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import ArrayType, IntegerType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from settlekit.functions.joins import join_counted
@@ -28,6 +28,10 @@ TREES = 16
 # Nodes of more documents branch again, this often at most.
 LEAF = 128
 DEPTH = 4
+# Documents of a large node that all others are compared with, and how far from
+# one of them a document may be to be settled by it (1: nothing in common).
+PIVOTS = 4
+INNER = 0.4
 # What one comparison holds at most: signatures, and shingles of full sets.
 TILE = 1 << 14
 TILE_SHINGLES = 1 << 20
@@ -235,32 +239,39 @@ def candidate_links(sets: DataFrame, share: float) -> DataFrame:
     return links
 
 
-@F.pandas_udf(IntegerType())
-def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
-    """In how many positions two signatures agree."""
-    a, b = (np.frombuffer(b"".join(side), "<u2").reshape(-1, POSITIONS) for side in (a, b))
-    return pd.Series((a == b).sum(axis=1).astype("int32"))
+@F.pandas_udf(ArrayType(IntegerType()))
+def agreements(signature: pd.Series, others: pd.Series) -> pd.Series:
+    """In how many positions a signature agrees with each of several others."""
+    read = lambda parts: np.frombuffer(b"".join(parts), "<u2").reshape(-1, POSITIONS)
+    return pd.Series([(read(several) == read([one])).sum(axis=1).tolist() for one, several in zip(signature, others)])
 
 
 def around_pivots(rows: DataFrame, signed: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
-    """Settles the documents of large nodes that lie close to one of them, the
-    pivot, so that a large group of near copies does not branch on and on.
-
-    By the triangle inequality, whatever is linked to a document close to the
-    pivot is at most two links away from the pivot itself. All that lies so
-    near is linked to the pivot, and the close documents are done with. Returns
-    those links, to be confirmed like all others, and the remaining rows."""
-    chosen = (rows.groupBy("node").agg(F.min(F.struct(F.xxhash64("node", "doc"), "doc"))["doc"].alias("pivot"),
-                                       F.count(F.lit(1)).alias("docs")))
-    pivots = stored(chosen.join(signed.select(F.col("doc").alias("pivot"), F.col("signature").alias("other")), "pivot"), "pivots")
+    """Settles the documents of large nodes that lie around a few of them, the
+    pivots, so that a large group of near copies does not branch on and on.
+
+    Distances between sets obey the triangle inequality: whatever is linked to
+    a document within ``INNER`` of a pivot is within ``INNER`` and one link of it.
+    All that lies so near is linked to the pivot, and the inner documents are
+    done with. Returns those links, to be confirmed like all others, and the
+    remaining rows."""
+    lowest = lambda i: F.min(F.struct(F.xxhash64("node", "doc", F.lit(i)), "doc"))["doc"]
+    chosen = rows.groupBy("node").agg(F.array_distinct(F.array(*map(lowest, range(PIVOTS)))).alias("pivots"), F.count(F.lit(1)).alias("docs"))
+    pivots = stored(chosen.select("node", "docs", F.explode("pivots").alias("pivot"))
+                    .join(signed.select(F.col("doc").alias("pivot"), F.col("signature").alias("other")), "pivot")
+                    .groupBy("node", "docs").agg(F.collect_list(F.struct("pivot", "other")).alias("pivots")), "pivots")
     total = pivots.agg(F.sum("docs")).first()[0]
-    met = stored(join_counted(rows.drop("docs"), pivots, "node", "docs", total)
-                 .withColumn("agree", agreement("signature", "other")).drop("other", "docs"), "around-pivots")
+    met = stored(join_counted(rows.drop("docs"), pivots, "node", "docs", total).select(
+        "node", "doc", "size", "signature", F.col("pivots.pivot").alias("pivot"), agreements("signature", "pivots.other").alias("agree")),
+        "around-pivots")
+    # Signatures vary around the share of their sets: four standard deviations
+    # for what must not be missed, two for what may go.
     spread = lambda part: np.sqrt(POSITIONS * part * (1 - part))
-    two_links = 1 - 2 * (1 - share)
-    near = met.where(F.col("agree") >= float(POSITIONS * two_links - 4 * spread(two_links)))
-    rest = met.where(F.col("agree") < float(POSITIONS * share + 2 * spread(share)))
-    return (near.where("doc != pivot").select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct(),
+    outer = 1 - INNER - (1 - share)
+    near = met.select("doc", F.explode(F.arrays_zip("pivot", "agree")).alias("at")).where(
+        F.col("at.agree") >= float(POSITIONS * outer - 4 * spread(outer)))
+    rest = met.where(F.array_max("agree") < float(POSITIONS * (1 - INNER) + 2 * spread(1 - INNER)))
+    return (near.where("doc != at.pivot").select(F.col("doc").alias("a"), F.col("at.pivot").alias("b")).distinct(),
             rest.select("node", "doc", "size", "signature"))
 
 
