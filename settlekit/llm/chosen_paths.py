@@ -268,11 +268,15 @@ def around_pivots(rows: DataFrame, signed: DataFrame, share: float) -> tuple[Dat
     # for what must not be missed, two for what may go.
     spread = lambda part: np.sqrt(POSITIONS * part * (1 - part))
     outer = 1 - INNER - (1 - share)
-    near = met.select("doc", F.explode(F.arrays_zip("pivot", "agree")).alias("at")).where(
-        F.col("at.agree") >= float(POSITIONS * outer - 4 * spread(outer)))
+    enough = float(POSITIONS * outer - 4 * spread(outer))
+    close = F.filter("pivot", lambda p, i: F.get("agree", i) >= enough)
+    # A document is linked to one of the pivots near it, and these to each other.
+    near = met.select("doc", close.alias("close")).where(F.size("close") > 0)
+    tied = near.where(F.size("close") > 1).select("close").distinct()
+    links = near.select(F.col("doc").alias("a"), F.col("close")[0].alias("b")).unionByName(
+        tied.select(F.explode("close").alias("a"), F.col("close")[0].alias("b")))
     rest = met.where(F.array_max("agree") < float(POSITIONS * (1 - INNER) + 2 * spread(1 - INNER)))
-    return (near.where("doc != at.pivot").select(F.col("doc").alias("a"), F.col("at.pivot").alias("b")).distinct(),
-            rest.select("node", "doc", "size", "signature"))
+    return links.where("a != b").distinct(), rest.select("node", "doc", "size", "signature")
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
