@@ -67,3 +67,29 @@ def test_licences_are_found_by_their_sentences(spark):
     assert sorted((r["doc_id"], r["licence"]) for r in got) == [
         (0, "MIT"), (1, "BSD-2-Clause"), (2, "BSD-3-Clause"), (3, "CC-BY-NC-4.0"), (3, "GPL-3.0")]
     assert all(texts[r["doc_id"]][r["start"]:r["end"]].strip() for r in got)
+
+
+def test_licences_are_named_in_many_ways():
+    s = licence_rules.SENTENCES
+    named = {
+        "SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0)": ["MIT", "Apache-2.0"],
+        "This code is released under the MIT License.": ["MIT"],
+        "This code is not released under the MIT License.": [],
+        "Content is available under CC BY-SA 3.0.": ["CC-BY-SA-3.0"],
+        "Dual licensed under either the GNU GPLv3 or later, or the\n * Apache License,\n * Version 2.0.": ["GPL-3.0-or-later", "Apache-2.0"],
+        "Distributed under the GNU Lesser General Public License v2.1": ["LGPL-2.1"],
+        "Published under GPL-2.0-only, see below": ["GPL-2.0-only"],
+        "   GNU GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007\n\n Copyright": ["GPL-3.0"],
+        "The licence was issued under version 2.0 of the rules.": [],
+        "Workers released under the mitigation plan": [],
+        f"MIT License\n\nCopyright 2020 Somebody\n\n{s['mit-grant']}\n\n{s['mit-notice']}\n\n{s['mit-as-is']}": ["MIT"],
+    }
+    assert {t: [found[0] for found in licence_rules.licences(t)] for t in named} == named
+
+
+def test_sentences_of_a_licence_lie_near_each_other():
+    s = licence_rules.SENTENCES
+    parts = [s["bsd-grant"], s["bsd-source"], s["bsd-binary"]]
+    assert [r[0] for r in licence_rules.licences(f"\n{'other words ' * 20}\n".join(parts))] == ["BSD-2-Clause"]
+    assert licence_rules.licences(f"\n{'other words ' * 4000}\n".join(parts)) == []
