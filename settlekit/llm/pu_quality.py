@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,10 @@ from settlekit.llm.common import about, texts, with_null_ids
 EXAMPLES = 20_000
 STEPS = 600
 WINDOW = 64
+# Words are counted in this many groups, by a hash.
+WORD_GROUPS = 64
+# How strongly weights of wording are held near zero.
+CAUTION = 1000
 
 UPPER = np.zeros(256, bool)
 UPPER[ord("A"):ord("Z") + 1] = True
@@ -42,12 +47,28 @@ def shape(text: bytes) -> list[float]:
             len(set(lines)) / len(lines), np.log1p(size / n), float(not words)]
 
 
+SHAPES = len(shape(b""))
+
+
+def wording(text: bytes) -> np.ndarray:
+    """How large a part of a whole text's words falls into each group. The
+    root keeps the frequent words from hiding the others."""
+    groups = [crc32(word) % WORD_GROUPS for word in text.lower().split()]
+    return np.sqrt(np.bincount(groups, minlength=WORD_GROUPS) / max(1, len(groups)))
+
+
+def described(text: bytes) -> list[float]:
+    """All traits of a text: shape, then wording."""
+    return [*shape(text), *wording(text)]
+
+
 def traits(docs: DataFrame) -> DataFrame:
-    """doc_id and traits of every row of ``docs`` (doc_id, text). A null text
+    """doc_id and traits (shape, then wording) of every row of ``docs``
+    (doc_id, text). A null text
     counts as empty, missing and repeated ids stay, other columns are ignored."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            b["traits"] = [shape(t) for t in b["text"]]
+            b["traits"] = [described(t) for t in b["text"]]
             yield b[["doc_id", "traits"]]
 
     return with_null_ids(texts(docs).mapInPandas(run, "doc_id long, traits array<double>"))
@@ -56,7 +77,7 @@ def traits(docs: DataFrame) -> DataFrame:
 @dataclass(frozen=True)
 class Quality:
     """A linear model over traits, measured in spreads from the middle of good
-    documents, and how far each lies from it either way."""
+    documents, and how far each trait of shape lies from it either way."""
 
     middle: np.ndarray
     spread: np.ndarray
@@ -65,7 +86,7 @@ class Quality:
 
     def inputs(self, rows: np.ndarray) -> np.ndarray:
         z = np.clip((rows - self.middle) / self.spread, -8, 8)
-        return np.hstack([z, np.abs(z), np.ones((len(rows), 1))])
+        return np.hstack([z, np.abs(z[:, :SHAPES]), np.ones((len(rows), 1))])
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.inputs(rows) @ self.weights, -30, 30)))
@@ -75,6 +96,9 @@ def descend(good: np.ndarray, other: np.ndarray, prior: float | None) -> np.ndar
     """Weights of least risk under logistic loss. Without a prior, ``other``
     counts as all bad, which only ranks documents."""
     w, m, v = (np.zeros(good.shape[1]) for _ in range(3))
+    # Few examples say little about wording, so they may move it only a little.
+    penalty = np.full(len(w), 1e-4)
+    penalty[SHAPES:SHAPES + WORD_GROUPS] += CAUTION / len(good)
     for step in range(1, STEPS + 1):
         p, u = (1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) for x in (good, other))
         as_good, as_bad, unlabelled = good.T @ (p - 1) / len(p), good.T @ p / len(p), other.T @ u / len(u)
@@ -86,7 +110,7 @@ def descend(good: np.ndarray, other: np.ndarray, prior: float | None) -> np.ndar
             # The risk of bad text cannot be below zero; where its estimate
             # is, the fit has gone too far and takes a step back.
             slope = prior * as_good + bad if bad_risk >= 0 else -bad
-        slope = slope + 1e-4 * w
+        slope = slope + penalty * w
         m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope ** 2
         w = w - 0.05 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
     return w
@@ -102,8 +126,7 @@ def share_of_good(good: np.ndarray, other: np.ndarray) -> float:
 
 def fit(good: np.ndarray, other: np.ndarray) -> Quality:
     """Learn from the traits of good and of unlabelled documents."""
-    width = good.shape[1]
-    blank = Quality(good.mean(axis=0), good.std(axis=0) + 0.01, np.zeros(2 * width + 1), 0.5)
+    blank = Quality(good.mean(axis=0), good.std(axis=0) + 0.01, np.zeros(0), 0.5)
     p, u = blank.inputs(good), blank.inputs(other)
     ranking = descend(p, u, None)
     prior = share_of_good(p @ ranking, u @ ranking)
@@ -115,12 +138,12 @@ def learn(known: DataFrame, good_ids: DataFrame, examples: int = EXAMPLES) -> Qu
     as many of all ``known`` ones (doc_id, traits). Without a good document
     nothing is learnt, and every text scores 0.5."""
     def rows(df: DataFrame) -> np.ndarray:
-        return np.array(df.select("traits").toPandas()["traits"].tolist(), float).reshape(-1, len(shape(b"")))
+        return np.array(df.select("traits").toPandas()["traits"].tolist(), float).reshape(-1, SHAPES + WORD_GROUPS)
 
     good = rows(known.join(about(good_ids.distinct(), "doc_id", examples), "doc_id"))
     if not len(good):
         width = good.shape[1]
-        return Quality(np.zeros(width), np.ones(width), np.zeros(2 * width + 1), 0.5)
+        return Quality(np.zeros(width), np.ones(width), np.zeros(width + SHAPES + 1), 0.5)
     return fit(good, rows(about(known, "doc_id", examples)))
 
 

@@ -27,9 +27,20 @@ def test_the_share_of_good_documents_is_estimated():
     assert model.scores(good).mean() > 0.8 > 0.2 > model.scores(bad).mean()
 
 
+def test_wording_tells_texts_of_the_same_shape_apart():
+    rng = np.random.default_rng(5)
+
+    def texts(words: str, n: int) -> np.ndarray:
+        return np.array([pu_quality.described(" ".join(rng.choice(words.split(), 60)).encode()) for _ in range(n)])
+
+    fair, spam = "river stone cloud bread light house", "bonus crash cheap click prize deals"
+    model = pu_quality.fit(texts(fair, 3000), np.vstack([texts(fair, 1500), texts(spam, 1500)]))
+    assert model.scores(texts(fair, 200)).min() > model.scores(texts(spam, 200)).max()
+
+
 def test_odd_texts_have_scores(spark):
     rows = spark.createDataFrame([(1, None), (2, ""), (None, "a"), (4, "word " * 50000)], "doc_id long, text string")
-    model = pu_quality.fit(np.array([pu_quality.shape(b"some good text %d" % i) for i in range(9)]), np.zeros((5, 9)))
+    model = pu_quality.fit(np.array([pu_quality.described(b"some good text %d" % i) for i in range(9)]), np.array([pu_quality.described(b"")] * 5))
     got = pu_quality.traits(rows).select("doc_id", pu_quality.score(model).alias("s")).collect()
     assert len(got) == 4 and all(0 <= r["s"] <= 1 for r in got)
 
