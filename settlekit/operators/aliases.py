@@ -42,9 +42,16 @@ def named_masters(unmapped: DataFrame, sku_map: DataFrame) -> DataFrame:
                .select("master_sku", F.explode(words(*named)).alias("word")).distinct())
     total = masters.agg(F.count_distinct("master_sku")).first()[0]
     weights = masters.groupBy("word").agg(F.log(F.lit(total + 1) / F.count(F.lit(1))).alias("weight"))
-    shared = (unmapped.select("sku", F.explode(words("sku")).alias("word")).join(masters, "word").join(weights, "word")
-              .groupBy("sku", "master_sku").agg(F.round(F.sum("weight"), 6).alias("score"), F.count(F.lit(1)).alias("shared"))
-              .where(F.col("shared") >= 2))
+    commonest = F.row_number().over(Window.partitionBy("sku").orderBy("weight", "word")) == 1
+    told = unmapped.select("sku", F.explode(words("sku")).alias("word")).join(weights, "word").withColumn("commonest", commonest)
+    # Of two shared words, one is not the SKU's commonest, so the others find
+    # every candidate; the commonest word is then looked up for these alone.
+    found = (told.where(~F.col("commonest")).join(masters, "word").groupBy("sku", "master_sku")
+             .agg(F.sum("weight").alias("rest"), F.count(F.lit(1)).alias("others")))
+    also = masters.withColumn("also", F.lit(1))
+    shared = (found.join(told.where("commonest").select("sku", "word", "weight"), "sku").join(also, ["master_sku", "word"], "left")
+              .withColumn("also", F.coalesce("also", F.lit(0))).where(F.col("others") + F.col("also") >= 2)
+              .select("sku", "master_sku", F.round(F.col("rest") + F.col("also") * F.col("weight"), 6).alias("score")))
     best = shared.groupBy("sku").agg(F.max("score").alias("score"))
     return (shared.join(best, ["sku", "score"]).groupBy("sku")
             .agg(F.min("master_sku").alias("named"), F.count(F.lit(1)).alias("ties")).where("ties = 1").drop("ties"))
