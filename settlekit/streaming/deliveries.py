@@ -20,7 +20,8 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from settlekit.session import stored
 from settlekit.sources.tables import RAW_LINE_SCHEMA
@@ -28,11 +29,13 @@ from settlekit.sources.writers import read_files, write_files
 
 
 def delivery_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw lines of the files delivered into ``inbox``, oldest first."""
+    """Raw lines of the files delivered into ``inbox``, oldest first, with the
+    time and path of their ``delivery``."""
     return (spark.readStream.schema(RAW_LINE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true")
-            .parquet(inbox))
+            .parquet(inbox)
+            .select("*", F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("delivery")))
 
 
 def run_until_caught_up(spark: SparkSession, inbox: str, checkpoint: str,
@@ -56,14 +59,19 @@ class LineStore:
     def current(self, spark: SparkSession, batch: DataFrame) -> DataFrame:
         """The full current content of the files in ``batch``: its lines, and
         the stored ones that it does not bring again. A line delivered anew
-        replaces its earlier version; one that is missing stays, as a delivery
-        of lines may hold part of a file only. Only the deliveries of the
-        batch's own files are read."""
+        replaces its earlier version, also one of the same batch (the latest
+        ``delivery`` counts, where the batch has that column); one that is
+        missing stays, as a delivery of lines may hold part of a file only.
+        Only the deliveries of the batch's own files are read."""
         cols = [c.split()[0] for c in RAW_LINE_SCHEMA.split(", ")]
-        lines = batch.select(*cols).distinct()
-        earlier = read_files(spark, self.path, lines)
+        lines = batch
+        if "delivery" in batch.columns:
+            versions = Window.partitionBy("source_file", "line_no").orderBy(F.desc("delivery"))
+            lines = batch.withColumn("_version", F.rank().over(versions)).where("_version = 1")
+        lines = lines.select(*cols).distinct()
+        earlier = read_files(spark, self.path, stored(batch.select("source_file").distinct(), "delivered-files"))
         if earlier is not None:
-            kept = earlier.select(*cols).join(lines.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
+            kept = earlier.select(*cols).join(batch.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
             lines = lines.unionByName(kept)
         return stored(lines, "delivered-lines")
 

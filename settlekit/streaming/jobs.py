@@ -17,6 +17,12 @@ from settlekit.operators import dimensions, ingest, ledger, orders, summaries
 from settlekit.streaming.deliveries import LineStore, run_until_caught_up
 
 
+# Deliveries taken in together. Each batch has a fixed cost of many small steps,
+# so a backlog is worked off in few of them; the bound keeps a batch's size, and
+# what is done again after a stop, independent of the backlog.
+FILES_PER_BATCH = 500
+
+
 def _paths(root: str) -> dict[str, str]:
     names = ("lines", "ledger", "quarantine", "summary_parts", "reconcile_parts",
              "details", "checkpoint")
@@ -80,7 +86,7 @@ def run_ledger_load(spark: SparkSession, inbox: str, root: str, files_per_batch:
     return ingest.read_ledger(spark, _paths(root)["ledger"])
 
 
-def run_monthly_summary(spark: SparkSession, inbox: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_monthly_summary(spark: SparkSession, inbox: str, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     run_until_caught_up(spark, inbox, _paths(root)["checkpoint"], monthly_summary_handler(spark, root),
                         files_per_batch)
     return summaries.with_margins(read_files(spark, _paths(root)["summary_parts"]))

@@ -17,6 +17,7 @@ from settlekit.session import run_folder
 from settlekit.sources import files
 from settlekit.sources.tables import RAW_LINE_SCHEMA, REPORT_COLUMNS
 from settlekit.sources.writers import read_files, read_if_present
+from settlekit.streaming import jobs as streams
 from settlekit.streaming.deliveries import LineStore
 
 
@@ -63,6 +64,26 @@ def test_a_streamed_correction_replaces_the_line(spark):
     assert now.count() == 15 and now.where("line_no = 3").first()["amount"] == "-21.00"
 
 
+def summed(rows):
+    return rows.where("month = '202501' and amount_type = 'Promotion' and transaction_type = 'Order'").agg({"amount": "sum"})
+
+
+@pytest.mark.parametrize("run, amount", [
+    (streams.run_monthly_summary, summed),
+])
+def test_a_backlog_is_taken_in_at_once_and_its_last_version_counts(spark, run, amount):
+    inbox, out = tempfile.mkdtemp(prefix="settlekit-test-"), run_folder(spark, "backlog-test")
+    promotion = lambda rows: [{**r, "amount": "-21.00"} if r["amount_type"] == "Promotion" else r for r in rows]
+    for i, delivered in enumerate([lines(spark), lines(spark), lines(spark, promotion)]):
+        path = os.path.join(inbox, f"{2 - i}")
+        delivered.coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (1_700_000_000 + i,) * 2)
+    assert str(amount(run(spark, inbox, out)).first()[0]) == "-21.00"
+    commits = os.listdir(os.path.join(out.removeprefix("file:"), "checkpoint", "commits"))
+    assert [c for c in commits if c.isdigit()] == ["0"]
+
+
 def test_only_a_missing_table_counts_as_empty(spark):
     folder = tempfile.mkdtemp(prefix="settlekit-test-")
     assert read_if_present(spark, os.path.join(folder, "none")) is None
