@@ -51,11 +51,10 @@ def read_settlement_files(spark: SparkSession, paths: str | list[str]) -> DataFr
     is an error."""
     width = _widest(spark, paths)
     schema = ", ".join(f"_c{i} string" for i in range(width))
-    cells = (spark.read.schema(schema).option("header", False).option("sep", "\t").option("multiLine", True)
+    read = (spark.read.schema(schema).option("header", False).option("sep", "\t").option("multiLine", True)
              .option("recursiveFileLookup", True).option("quote", '"').option("escape", '"').csv(paths))
-    numbered = _number_rows_in_files(cells, "_row")
-    row = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    names = F.transform(row, lambda c: F.regexp_replace(F.trim(c), "-", "_"))
+    numbered = _number_rows_in_files(read.select(F.array(*read.columns).alias("_cells")), "_row")
+    names = F.transform("_cells", lambda c: F.regexp_replace(F.trim(c), "-", "_"))
     headers = stored(numbered.filter(F.col("_row") == 1).select("source_file", names.alias("_header")))
     missing = (headers.select("source_file", F.array_except(F.array(*[F.lit(c) for c in REPORT_COLUMNS]),
                                                             "_header").alias("missing"))
@@ -63,9 +62,12 @@ def read_settlement_files(spark: SparkSession, paths: str | list[str]) -> DataFr
     if missing:
         detail = "; ".join(f"{r.source_file}: {', '.join(r.missing)}" for r in missing)
         raise MissingColumns(f"settlement file lacks report columns: {detail}")
+    # Where each report column lies is found once per file, not for every row.
     # One header row per file: broadcast once its row count is proven small.
-    data = numbered.filter(F.col("_row") > 1).join(broadcast_if_small(headers, 100_000), "source_file")
-    picked = [F.get(row, F.array_position("_header", c).cast("int") - 1).alias(c) for c in REPORT_COLUMNS]
+    places = stored(headers.select("source_file", *[
+        (F.array_position("_header", c).cast("int") - 1).alias(f"_{c}") for c in REPORT_COLUMNS]), "places")
+    data = numbered.filter(F.col("_row") > 1).join(broadcast_if_small(places, 100_000), "source_file")
+    picked = [F.get("_cells", F.col(f"_{c}")).alias(c) for c in REPORT_COLUMNS]
     lines = data.select(*picked, "source_file", (F.col("_row") - 1).alias("line_no"))
     return lines.withColumn("settlement_id", F.col("settlement_id").try_cast("bigint"))
 

@@ -45,7 +45,7 @@ def text_ledger_handler(spark: SparkSession, inbox: str, root: str):
     return handle
 
 
-def run_text_ledger(spark: SparkSession, inbox: str, root: str, files_per_batch: int = 100) -> DataFrame:
+def run_text_ledger(spark: SparkSession, inbox: str, root: str, files_per_batch: int = 500) -> DataFrame:
     """Take in every file present now, oldest first, and return the ledger. A
     stopped run goes on where it was; a batch that was cut off is run again and
     changes nothing that it had done."""

@@ -113,6 +113,14 @@ def write(folder, name, header, rows, sep=","):
     return path
 
 
+def test_columns_are_found_once_per_file(spark, capsys):
+    ledger = write(tempfile.mkdtemp(prefix="settlekit-test-"), "us/a.txt", [c.replace("_", "-") for c in REPORT_COLUMNS],
+                   [[r[c] for c in REPORT_COLUMNS] for r in golden.ledger_rows("US")], "\t")
+    found = files.read_settlement_files(spark, ledger)
+    found.explain()
+    assert "array_position" not in capsys.readouterr().out and found.count() == len(golden.ledger_rows("US"))
+
+
 @pytest.mark.parametrize("account", ["US", "CA"])
 def test_reports_from_files_equal_those_from_tables(spark, account):
     folder = tempfile.mkdtemp(prefix="settlekit-test-")
