@@ -80,7 +80,7 @@ def details_upsert_handler(spark: SparkSession, root: str, sku_map: DataFrame):
     return handle
 
 
-def run_ledger_load(spark: SparkSession, inbox: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_ledger_load(spark: SparkSession, inbox: str, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     run_until_caught_up(spark, inbox, _paths(root)["checkpoint"], ledger_load_handler(spark, root),
                         files_per_batch)
     return ingest.read_ledger(spark, _paths(root)["ledger"])

@@ -68,10 +68,11 @@ def summed(rows):
     return rows.where("month = '202501' and amount_type = 'Promotion' and transaction_type = 'Order'").agg({"amount": "sum"})
 
 
-@pytest.mark.parametrize("run, amount", [
-    (streams.run_monthly_summary, summed),
+@pytest.mark.parametrize("run, amount, want", [
+    (streams.run_monthly_summary, summed, "-21.00"),
+    (streams.run_ledger_load, lambda rows: rows.where("amount_type = 'Promotion'").select("amount"), "-21.00"),
 ])
-def test_a_backlog_is_taken_in_at_once_and_its_last_version_counts(spark, run, amount):
+def test_a_backlog_is_taken_in_at_once_and_its_last_version_counts(spark, run, amount, want):
     inbox, out = tempfile.mkdtemp(prefix="settlekit-test-"), run_folder(spark, "backlog-test")
     promotion = lambda rows: [{**r, "amount": "-21.00"} if r["amount_type"] == "Promotion" else r for r in rows]
     for i, delivered in enumerate([lines(spark), lines(spark), lines(spark, promotion)]):
@@ -79,7 +80,7 @@ def test_a_backlog_is_taken_in_at_once_and_its_last_version_counts(spark, run, a
         delivered.coalesce(1).write.parquet(path)
         for name in os.listdir(path):
             os.utime(os.path.join(path, name), (1_700_000_000 + i,) * 2)
-    assert str(amount(run(spark, inbox, out)).first()[0]) == "-21.00"
+    assert str(amount(run(spark, inbox, out)).first()[0]) == want
     commits = os.listdir(os.path.join(out.removeprefix("file:"), "checkpoint", "commits"))
     assert [c for c in commits if c.isdigit()] == ["0"]
 
