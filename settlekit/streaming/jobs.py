@@ -99,7 +99,7 @@ def run_reconciliation(spark: SparkSession, inbox: str, root: str, files_per_bat
 
 
 def run_details_upsert(spark: SparkSession, inbox: str, root: str, sku_map: DataFrame,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     run_until_caught_up(spark, inbox, _paths(root)["checkpoint"], details_upsert_handler(spark, root, sku_map),
                         files_per_batch)
     return read_files(spark, _paths(root)["details"]).select(
