@@ -92,7 +92,7 @@ def run_monthly_summary(spark: SparkSession, inbox: str, root: str, files_per_ba
     return summaries.with_margins(read_files(spark, _paths(root)["summary_parts"]))
 
 
-def run_reconciliation(spark: SparkSession, inbox: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_reconciliation(spark: SparkSession, inbox: str, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     run_until_caught_up(spark, inbox, _paths(root)["checkpoint"], reconciliation_handler(spark, root),
                         files_per_batch)
     return ledger.reconcile_from_parts(read_files(spark, _paths(root)["reconcile_parts"]))

@@ -73,6 +73,7 @@ def summed(rows):
     (streams.run_ledger_load, lambda rows: rows.where("amount_type = 'Promotion'").select("amount"), "-21.00"),
     (lambda spark, inbox, out: streams.run_details_upsert(spark, inbox, out, golden.sku_map(spark)),
      lambda rows: rows.where("order_id = 'A'").select("total_amount"), "89.00"),
+    (streams.run_reconciliation, lambda rows: rows.select("line_total"), "139.25"),
 ])
 def test_a_backlog_is_taken_in_at_once_and_its_last_version_counts(spark, run, amount, want):
     inbox, out = tempfile.mkdtemp(prefix="settlekit-test-"), run_folder(spark, "backlog-test")
