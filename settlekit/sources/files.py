@@ -98,8 +98,10 @@ def open_files(spark: SparkSession, settlements: str | list[str], sku_map: str,
                fallback_costs: str, tax_report: str | None = None) -> Tables:
     """The input tables of a report run from delivered files: settlement
     reports, the exported mapping and cost sheets and, for the Canadian
-    account, the tax report."""
-    read = {"settlement_lines": read_settlement_files(spark, settlements), "sku_map": read_sheet(spark, sku_map),
+    account, the tax report. The settlement lines are stored by column, as every
+    report reads them again."""
+    lines = stored(read_settlement_files(spark, settlements), "settlement-lines")
+    read = {"settlement_lines": lines, "sku_map": read_sheet(spark, sku_map),
             "landed_costs": read_sheet(spark, landed_costs), "fallback_costs": read_sheet(spark, fallback_costs)}
     if tax_report:
         read["tax_report"] = read_tax_report_file(spark, tax_report)

@@ -126,7 +126,7 @@ def test_columns_are_found_once_per_file(spark, capsys):
 
 
 @pytest.mark.parametrize("account", ["US", "CA"])
-def test_reports_from_files_equal_those_from_tables(spark, account):
+def test_reports_from_files_equal_those_from_tables(spark, account, capsys):
     folder = tempfile.mkdtemp(prefix="settlekit-test-")
     extra = [f"extra-{i}" for i in range(80)]  # far more columns than a report needs
     rows = [[r[c] for c in REPORT_COLUMNS] for r in golden.ledger_rows(account)]
@@ -137,6 +137,8 @@ def test_reports_from_files_equal_those_from_tables(spark, account):
     paths = {n: write(folder, f"{n}.csv", [c.replace("_", " ").title() for c in df.columns if c != "row_no"],
                       [r[:-1] for r in df.orderBy("row_no").collect()]) for n, df in sheets.items()}
     t = files.open_files(spark, ledger, **paths)
+    t.settlement_lines.explain()
+    assert "Join" not in capsys.readouterr().out  # read once, not for every report
     built = reports.build_reports(t, account)
     tables = files.Tables(spark, "", {"settlement_lines": golden.ledger(spark, account), **sheets})
     for name, want in reports.build_reports(tables, account).items():
