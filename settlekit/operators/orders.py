@@ -38,6 +38,20 @@ LINE_KEY = ["source_file", "month", "order_id", "shipment_id", "sku"]
 AMOUNT_COLUMNS = ["product_amount", "product_tax", "tax_rate", "shipping", "shipping_tax",
                   "total_shipping", "giftwrap", "giftwrap_tax", "total_amount"]
 
+# Ledger lines that one task de-duplicates, so that its memory does not follow
+# the size of the ledger.
+LINES_PER_TASK = 500_000
+
+
+def by_order_key(lines: DataFrame, total: int) -> DataFrame:
+    """``lines`` hash-partitioned on the order key. Of a large ledger (``total``
+    lines) the partitions have a number of their own: left to itself, Spark joins
+    them by their compressed size, which says little about the memory they take."""
+    if total <= LINES_PER_TASK * 4:
+        return lines.repartition(*ORDER_KEY)
+    usual = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(max(usual, -(-total // LINES_PER_TASK)), *ORDER_KEY)
+
 
 def transaction_ledger(raw: DataFrame, transaction_type: str = "Order",
                        require_shipment: bool = True) -> DataFrame:
@@ -49,8 +63,7 @@ def transaction_ledger(raw: DataFrame, transaction_type: str = "Order",
         cond = cond & F.col("shipment_id").isNotNull()
     cols = ORDER_KEY + ["line_no", "marketplace_name", "amount_type", "amount_description",
                         "amount", "posted_date", "quantity_purchased"]
-    lines = raw.filter(cond).select(*cols).repartition(*ORDER_KEY)
-    return distinct_lines(lines)
+    return distinct_lines(by_order_key(raw.filter(cond).select(*cols), raw.count()))
 
 
 def _order_line_parts(prof: Profile, rng: DateRange, amount_types: tuple[str, ...] | None,

@@ -109,6 +109,14 @@ def test_tax_rates_keep_their_digits(spark):
     assert str(got["product_tax"]) == "8.250"
 
 
+def test_a_large_ledger_is_dealt_to_more_tasks(spark, monkeypatch):
+    few = orders.transaction_ledger(lines(spark))
+    monkeypatch.setattr(orders, "LINES_PER_TASK", 1)
+    many = orders.transaction_ledger(lines(spark))
+    assert many.rdd.getNumPartitions() == len(golden.ledger_rows("US")) > few.rdd.getNumPartitions()
+    assert sorted(many.collect(), key=str) == sorted(few.collect(), key=str)
+
+
 def write(folder, name, header, rows, sep=","):
     path = os.path.join(folder, name)
     os.makedirs(os.path.dirname(path), exist_ok=True)
