@@ -15,7 +15,7 @@ NO_ID = -(1 << 63)
 
 # Texts reach Python in batches of about this size, so that a worker's memory
 # does not follow their length.
-BATCH_BYTES = "8m"
+BATCH_BYTES = "2m"
 
 
 def bound_batches(rows: DataFrame) -> None:

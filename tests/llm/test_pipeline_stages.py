@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
 
 import corpus_pipeline as pipeline
-from settlekit.llm import language_fusion, pu_quality, queries
+from settlekit.llm import common, language_fusion, pu_quality, queries
 
 FOLDER = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
@@ -76,3 +77,11 @@ def test_nothing_to_learn_quality_from(spark):
     traits = pu_quality.traits(spark.createDataFrame([(1, "some text")], "doc_id long, text string"))
     model = pu_quality.learn(traits, none.select("doc_id"))
     assert [r[0] for r in traits.select(pu_quality.score(model)).collect()] == [0.5]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(0, 100, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 20000) AS text")
+    sizes = common.texts(docs).mapInPandas(
+        lambda batches: (pd.DataFrame({"size": [b["text"].str.len().sum()]}) for b in batches), "size long")
+    found = [r["size"] for r in sizes.collect()]
+    assert sum(found) == 10_000_000 and max(found) < 3 << 20
