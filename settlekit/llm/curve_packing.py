@@ -74,7 +74,7 @@ def tokenise(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         words = word_ids(tokenizer)
         end = np.array([end_id], words.dtype).tobytes()
         for b in batches:
-            ids = [words.of_text(t) + end for t in b["text"]]
+            ids = [i + end for i in words.of_texts(b["text"])]
             cells = np.array([grid_cell(np.frombuffer(i, words.dtype)) for i in ids]).reshape(-1, DIMENSIONS)
             b["curve_key"] = ((hilbert_keys(cells, BITS).astype(np.int64) << 23) | (b["id_key"] & 0x7FFFFF))
             b["n"] = [len(i) // words.dtype.itemsize for i in ids]

@@ -8,13 +8,17 @@ from __future__ import annotations
 
 import re
 from array import array
+from codecs import charmap_decode
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Bounds of what one Python worker remembers. A word takes about 200 bytes.
-MAX_WORDS = 300_000
+MAX_WORDS = 200_000
 MAX_WORD_BYTES = 64
 
 # Words of ASCII and Western European letters need no normalising but lower
@@ -23,12 +27,12 @@ PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
 
-def byte_letters() -> dict[int, str]:
+def byte_letters() -> str:
     """The letter that stands for each byte in the vocabulary: printable bytes
     for themselves, the others for those from 256 on, in order."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+    return "".join(chr(b) if b in printable else chr(256 + others.index(b)) for b in range(256))
 
 
 LETTERS = byte_letters()
@@ -63,7 +67,9 @@ class WordIds(dict):
         if word.isalpha():  # A to Z alone: one piece, whose bytes stand for themselves
             return array(self.code, [t.id for t in self.merge(word.decode())]).tobytes()
         if PLAIN.fullmatch(text := word.decode()):
-            pieces = [piece.encode().decode("latin-1").translate(LETTERS) for piece in PIECES.findall(text.lower())]
+            text = text.lower()
+            pieces = [text] if text.isalpha() else PIECES.findall(text)
+            pieces = [charmap_decode(piece.encode(), "strict", LETTERS)[0] for piece in pieces]
             return array(self.code, [t.id for piece in pieces for t in self.merge(piece)]).tobytes()
         return self.encode(text)
 
@@ -75,6 +81,23 @@ class WordIds(dict):
             return self.encode(text.decode())
         return b"".join(map(self.__getitem__, text.lower().split()))
 
+    def of_texts(self, texts: Sequence[bytes]) -> list[bytes]:
+        """``of_text`` of each of several texts. Each different word of theirs
+        is looked up once. From a memory over half full, others are dropped."""
+        special = {i: self.of_text(t) for i, t in enumerate(texts) if any(s in t for s in self.specials)}
+        plain = pa.array([b"" if i in special else t for i, t in enumerate(texts)], pa.large_binary()).cast(pa.large_string())
+        split = pc.ascii_split_whitespace(pc.ascii_lower(plain))
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        if len(self) > self.most // 2:
+            known = {w: self[w] for w in words if w in self}
+            self.clear()
+            self.update(known)
+        ids = pa.array([self[w] for w in words], pa.large_binary()).take(coded.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[split.offsets.to_numpy()].tolist()
+        joined = memoryview(ids.buffers()[2] or b"")
+        return [special.get(i) or bytes(joined[a:b]) for i, (a, b) in enumerate(zip(ends, ends[1:]))]
+
 
 @lru_cache(maxsize=1)
 def word_ids(path: str, most: int = MAX_WORDS) -> WordIds:

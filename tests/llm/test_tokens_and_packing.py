@@ -29,6 +29,25 @@ def test_ids_by_word_equal_those_of_whole_texts(whole):
         assert np.frombuffer(words.of_text(text.encode()), words.dtype).tolist() == whole(text)[:-1]
 
 
+def test_texts_encoded_together_have_the_same_ids(whole):
+    texts = [r[1] or "" for r in documents()] + ["", "  ", "a  É b, ", "x <|endoftext|> Y", "<|endoftext|>", "\n\n", "\x1c,\x85 \u4f60\u597d"]
+    words = tokens.WordIds(PATH)
+    found = words.of_texts([t.encode() for t in texts])
+    assert [np.frombuffer(ids, words.dtype).tolist() for ids in found] == [whole(t)[:-1] for t in texts]
+    assert words.of_texts([]) == []
+
+
+def test_words_in_use_stay_in_a_full_memory(monkeypatch):
+    encoded = []
+    found = tokens.WordIds.found
+    monkeypatch.setattr(tokens.WordIds, "found", lambda self, word: encoded.append(word) or found(self, word))
+    words = tokens.WordIds(PATH, most=40)
+    for i in range(20):
+        words.of_texts([b"common words " + b" ".join(b"rare%d" % n for n in range(10 * i, 10 * i + 10))] * 2)
+        assert len(words) <= 40
+    assert len(encoded) == len(set(encoded)) == 202
+
+
 def test_hilbert_neighbours_are_neighbours():
     for dims, bits in ((2, 4), (3, 3), (4, 2)):
         cells = np.array(np.meshgrid(*[np.arange(1 << bits)] * dims)).reshape(dims, -1).T
