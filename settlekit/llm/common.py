@@ -51,15 +51,14 @@ class Ranges:
     def count(self) -> int:
         return max(1, len(self.first))
 
-    def of(self, key: str) -> Column:
-        """The number of the range that holds ``key``."""
-        first = self.first
-
-        @F.pandas_udf("int")
-        def find(keys: pd.Series) -> pd.Series:
-            return pd.Series(np.maximum(np.searchsorted(first, keys.to_numpy(), side="right") - 1, 0))
+    def find(self, keys: pd.Series) -> np.ndarray:
+        """The number of the range that holds each key."""
+        return np.maximum(np.searchsorted(self.first, keys.to_numpy(), side="right") - 1, 0)
 
-        return find(F.col(key))
+    def of(self, key: str) -> Column:
+        """``find`` as a column. A step that runs Python anyway calls ``find``
+        there, which spares each task a second Python worker."""
+        return F.pandas_udf(lambda keys: pd.Series(self.find(keys)), "int")(F.col(key))
 
 
 def ranges(rows: DataFrame, key: str, weight: Column | None = None) -> Ranges:

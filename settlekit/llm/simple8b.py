@@ -18,8 +18,6 @@ from settlekit.llm.tokens import word_ids
 
 BLOCK = 128
 SEGMENT = 1 << 20
-# Words that a worker remembers; nothing else here needs much memory.
-WORDS = 400_000
 
 # Ids in a word by selector, and the bits of each. The last is the escape: an
 # id too wide for the others, alone in its word.
@@ -114,14 +112,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     plan = ranges(rows, "doc_id")
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = word_ids(tokenizer, WORDS)
+        words = word_ids(tokenizer)
         end = np.array([end_id], words.dtype).tobytes()
         for b in batches:
-            b["ids"] = [words.of_text(t) + end for t in b["text"]]
-            yield b[["part", "doc_id", "ids"]]
+            yield pd.DataFrame({"part": plan.find(b["doc_id"]), "doc_id": b["doc_id"],
+                                "ids": [ids + end for ids in words.of_texts(b["text"])]})
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        dtype = word_ids(tokenizer, WORDS).dtype
+        dtype = word_ids(tokenizer).dtype
         names = [c.split()[0] for c in SEGMENTS.split(", ")]
         part, first, held, size = 0, 0, [], 0
         for b in batches:
@@ -134,7 +132,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         if held:
             yield pd.DataFrame([segment(part, first, held, dtype)], columns=names)
 
-    (rows.withColumn("part", plan.of("doc_id")).mapInPandas(tokenise, "part int, doc_id long, ids binary")
+    (rows.mapInPandas(tokenise, "part int, doc_id long, ids binary")
      .repartitionById(plan.count, "part").sortWithinPartitions("doc_id", "ids").mapInPandas(pack, SEGMENTS)
      .write.parquet(path))
 
