@@ -186,13 +186,14 @@ def set_links(rows: pd.DataFrame, length: int, percent: int) -> pd.DataFrame:
 
 
 def compared(rows: DataFrame, group: str, tiles: str, links: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
-    """``links`` of every group. A group of several ``tiles`` is cut into them,
+    """``links`` of every group, whose least document comes first, so that most
+    links of a cluster lead there. A group of several ``tiles`` is cut into them,
     and each pair of tiles is compared on its own."""
     own = F.pmod(F.xxhash64("doc"), F.col(tiles))
     dealt = (rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col(tiles) - 1)))
              .withColumn(group, F.when(F.col(tiles) == 1, F.col(group)).otherwise(
                  F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))).drop("own", "other", tiles))
-    return (dealt.repartition(shuffle_partitions(rows), group).sortWithinPartitions(group)
+    return (dealt.repartition(shuffle_partitions(rows), group).sortWithinPartitions(group, "doc")
             .mapInPandas(lambda batches: map(links, whole_groups(batches, group)), "a long, b long"))
 
 
@@ -227,7 +228,7 @@ def candidate_links(sets: DataFrame, share: float) -> DataFrame:
         last = depth == DEPTH - 1
         leaves = rows.withColumn("tiles", F.ceil(F.col("docs") / TILE).cast("int")).drop("docs") if last else (
             rows.where(F.col("docs") <= LEAF).withColumn("tiles", F.lit(1)).drop("docs"))
-        found = stored(compared(leaves, "node", "tiles", lambda r: signature_links(r, share)).distinct(), "candidate-links")
+        found = stored(compared(leaves, "node", "tiles", lambda r: signature_links(r, share)), "candidate-links")
         links = found if links is None else links.unionByName(found)
         rows = rows.where(F.col("docs") > LEAF)
         if last or not rows.limit(1).count():
@@ -276,7 +277,7 @@ def around_pivots(rows: DataFrame, signed: DataFrame, share: float) -> tuple[Dat
     links = near.select(F.col("doc").alias("a"), F.col("close")[0].alias("b")).unionByName(
         tied.select(F.explode("close").alias("a"), F.col("close")[0].alias("b")))
     rest = met.where(F.array_max("agree") < float(POSITIONS * (1 - INNER) + 2 * spread(1 - INNER)))
-    return links.where("a != b").distinct(), rest.select("node", "doc", "size", "signature")
+    return links.where("a != b"), rest.select("node", "doc", "size", "signature")
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:

@@ -28,6 +28,15 @@ def _star(links: DataFrame, total: int, large: bool) -> DataFrame:
     return stored(out.distinct(), "components")
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every component is a star: each node has one root, which has
+    none itself."""
+    ends = links.select(F.col("node").alias("v"), F.lit(1).alias("roots"), F.lit(0).alias("nodes")).unionByName(
+        links.select(F.col("root").alias("v"), F.lit(0).alias("roots"), F.lit(1).alias("nodes")))
+    found = ends.groupBy("v").agg(F.sum("roots").alias("roots"), F.max("nodes").alias("nodes"))
+    return not found.where("roots + nodes > 1 AND roots > 0").agg(F.count(F.lit(1))).first()[0]
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every linked node but the roots, where the root is the
     least node of the component. ``links`` has two columns of one type with
@@ -39,12 +48,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = (F.col(c) for c in links.columns)
     now = stored(links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct(),
                  "components")
-    state = F.struct(F.count(F.lit(1)).alias("n"), F.sum(F.hash("node", "root").cast("long")).alias("h"))
-    seen = now.agg(state).first()[0]
-    while seen["n"]:
-        now = _star(_star(now, seen["n"], large=True), seen["n"], large=False)
-        new = now.agg(state).first()[0]
-        if new == seen:
-            break
-        seen = new
+    while not _settled(now):
+        total = now.count()
+        now = _star(_star(now, total, large=True), total, large=False)
     return now

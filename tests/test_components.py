@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from settlekit.operators import components
 from settlekit.operators.aliases import sku_alias_groups
 from settlekit.operators.components import connected_components
 
@@ -37,6 +38,13 @@ def test_components_equal_a_plain_search(spark):
     assert {r["node"]: r["root"] for r in got} == by_search(links)
 
 
+def test_links_that_all_lead_to_the_least_node_are_left_as_they_are(spark, monkeypatch):
+    monkeypatch.delattr(components, "_star")
+    links = [(n, n % 3) for n in range(3, 60)]
+    got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, got)) == links
+
+
 def test_no_links(spark):
     assert connected_components(spark.createDataFrame([], "a string, b string")).collect() == []
 
